@@ -27,3 +27,20 @@ def per_unit(amount: Column, count: Column, scale: int = 2) -> Column:
     from pyspark.sql.types import DecimalType
 
     return F.try_divide(amount.cast(MONEY), count).cast(DecimalType(18, scale))
+
+
+def percent_of(part: Column, whole: Column, scale: int = 4) -> Column:
+    """100 * part / whole rounded half away from zero to ``scale`` decimals, exactly.
+
+    Spark keeps as few as six decimals in a wide decimal quotient, which would round
+    twice; this divides whole numbers of cents with integral division instead. Null
+    when ``whole`` is zero.
+    """
+    from pyspark.sql.types import DecimalType
+
+    cents = (part * 100).cast("decimal(38,0)")
+    total = (whole * 100).cast("decimal(38,0)")
+    num = F.abs(cents) * F.lit(2 * 10 ** (scale + 2)).cast("decimal(38,0)") + F.abs(total)
+    den = F.abs(total) * F.lit(2).cast("decimal(38,0)")
+    units = F.call_function("div", num, F.when(total != 0, den)) * F.signum(cents) * F.signum(total)
+    return (units.cast("decimal(38,0)") / F.lit(10 ** scale)).cast(DecimalType(scale + 5, scale))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.config import DEFAULT_RULES, Rules
-from tillroll.functions.money import line_revenue, per_unit
+from tillroll.functions.money import line_revenue, per_unit, percent_of
 from tillroll.functions.rules import invoice_class, is_cancellation, is_customer_line, is_merchandise, is_valid_sale
 from tillroll.functions.text import key, smallest_spelling
 from tillroll.schemas import MONEY, WIDE_MONEY
@@ -211,7 +211,7 @@ def product_sales(merch: DataFrame) -> DataFrame:
     )
     total = merch.agg(F.sum(line_revenue()).alias("_all"))
     names = smallest_spelling(keyed, "_kc", "stock_code")
-    pct = F.try_divide(F.col("_rev").cast(WIDE_MONEY) * 100, F.nullif(F.col("_all"), F.lit(0)))
+    pct = percent_of(F.col("_rev"), F.col("_all"), scale=4)
     return (
         g.join(names, "_kc")
         .crossJoin(F.broadcast(total))
@@ -221,7 +221,7 @@ def product_sales(merch: DataFrame) -> DataFrame:
             F.col("_rev").cast(MONEY).alias("total_revenue"),
             per_unit(F.col("_psum"), F.col("_pn")).alias("avg_unit_price"),
             "line_count",
-            pct.cast(T.DecimalType(9, 4)).alias("revenue_pct"),
+            pct.alias("revenue_pct"),
         )
     )
 
