@@ -321,6 +321,11 @@ GROUP BY {_k('invoice_no')}, {_k('stock_code')}, {_k('description')}, quantity,
   {_k('customer_id')}, {_k('country')}
 HAVING count(*) >= 2"""
 
+DAILY_REVENUE_SQL = _with(MAIN_CTE, MERCH_CTE) + f"""
+SELECT CAST(invoice_date AS DATE) AS full_date, CAST(sum(quantity * unit_price) AS DECIMAL(18,2)) AS total_revenue,
+  count(DISTINCT {_k('invoice_no')}) AS total_orders, count(*) AS line_count
+FROM merch GROUP BY 1"""
+
 LAYER_ROW_COUNTS_SQL = _with(MAIN_CTE) + """
 SELECT 'bronze' AS layer, count(*) AS row_count FROM invoice_lines
 UNION ALL SELECT 'silver', count(*) FROM main"""
@@ -457,4 +462,6 @@ ORACLE_SQL: dict[str, str] = {
     "data_quality_inspection": DATA_QUALITY_INSPECTION_SQL,
     "revenue_reconciliation": REVENUE_RECONCILIATION_SQL,
     "customer_key_crosswalk": CUSTOMER_KEY_CROSSWALK_SQL,
+    "stream_gold_sales_monthly": SALES_MONTHLY_SQL,
+    "stream_daily_revenue": DAILY_REVENUE_SQL,
 }
