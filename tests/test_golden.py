@@ -186,3 +186,18 @@ def test_checks(raw, main):
 def test_dedup_is_idempotent(main):
     again = dedupe_lines(main.select("invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price", "customer_id", "country"))
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, main.collect()), key=str)
+
+
+def test_fact_rows_match_sql_apart_from_open_keys(spark, medium):
+    from tests.compare import duck, rows_equal
+    from tillroll.oracles import SALES_FACT_NULL_SAFE_SQL, SALES_FACT_SQL
+    from tillroll.plans import jobs
+
+    con = duck(medium)
+    for job, sql in ((jobs.silver_fact_sales, SALES_FACT_SQL), (jobs.silver_fact_sales_null_safe, SALES_FACT_NULL_SAFE_SQL)):
+        fact = job(spark, medium)
+        keys = [r[0] for r in fact.select("sales_sk").collect()]
+        assert sorted(keys) == list(range(1, len(keys) + 1))
+        stated = f"SELECT * EXCLUDE (sales_sk) FROM ({sql})"
+        ok, why = rows_equal(fact.drop("sales_sk"), con, stated)
+        assert ok, why

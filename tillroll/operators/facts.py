@@ -81,12 +81,9 @@ def sales_fact(
         line_revenue().cast(MONEY).alias("line_revenue"),
         run_ts.alias("created_at"),
     )
-    # Numbering in date order also clusters the rows by date, which keeps the
-    # month-partitioned write to few files per task.
-    order = [
-        "date_sk", key("invoice_no"), "invoice_no", "product_sk", "customer_sk", "country_sk", "quantity", "unit_price"
-    ]
-    return with_dense_key(rows, order, "sales_sk").select(*FACT_COLUMNS)
+    # The key's assignment is open, so the rows are numbered where they are: one
+    # materialisation and no extra shuffle.
+    return with_dense_key(rows, None, "sales_sk").select(*FACT_COLUMNS)
 
 
 def sales_by_month_country(fact: DataFrame, dim_date: DataFrame, dim_country: DataFrame) -> DataFrame:

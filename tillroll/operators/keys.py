@@ -40,14 +40,17 @@ def with_dense_key(
 ) -> DataFrame:
     """Adds ``name``: values 1..N, in ascending ``order`` (nulls first) when given.
 
-    Rows tied on ``order`` get consecutive keys in an arbitrary order. Without an order
-    the rows keep their partitions and no shuffle is added.
+    The input is computed once and checkpointed. With an order, the checkpointed rows
+    are range-partitioned and sorted (the range sampling then reads the checkpoint, not
+    the input's plan) and checkpointed again, so both passes below see the same
+    partitions. Rows tied on ``order`` get consecutive keys in an arbitrary order.
+    Without an order no shuffle is added at all.
     """
-    staged = df
+    staged = _stable(df)
     if order:
         cols = [F.col(c) if isinstance(c, str) else c for c in order]
-        staged = df.repartitionByRange(partitions or _partitions(df), *cols).sortWithinPartitions(*cols)
-    ids = _stable(staged).withColumn("_kid", F.monotonically_increasing_id())
+        staged = _stable(staged.repartitionByRange(partitions or _partitions(df), *cols).sortWithinPartitions(*cols))
+    ids = staged.withColumn("_kid", F.monotonically_increasing_id())
     ids = ids.withColumn("_kp", F.shiftright("_kid", 33)).withColumn(
         "_kr", F.col("_kid").bitwiseAND(F.lit(_LOW_BITS)) + 1
     )
@@ -69,7 +72,8 @@ def with_count_below(df: DataFrame, col: str | Column, name: str, partitions: in
     """
     n = partitions or _partitions(df)
     c = F.col(col) if isinstance(col, str) else col
-    ranged = _stable(df.where(c.isNotNull()).withColumn("_kv", c).repartitionByRange(n, "_kv"))
+    values = _stable(df.where(c.isNotNull()).withColumn("_kv", c))
+    ranged = _stable(values.repartitionByRange(n, "_kv"))
     ranged = ranged.withColumn("_kp", F.spark_partition_id())
     sizes = ranged.groupBy("_kp").agg(F.count(F.lit(1)).alias("_kn"))
     numbered = ranged.withColumn("_kr", F.rank().over(Window.partitionBy("_kp").orderBy("_kv")) - 1)

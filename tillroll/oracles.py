@@ -428,8 +428,6 @@ ORACLE_SQL: dict[str, str] = {
     "dim_date": DIM_DATE_SQL,
     "dim_date_sat_sun_weekend": DIM_DATE_SAT_SUN_SQL,
     "dim_product": DIM_PRODUCT_SQL,
-    "silver_fact_sales": SALES_FACT_SQL,
-    "silver_fact_sales_null_safe": SALES_FACT_NULL_SAFE_SQL,
     "star_sales_by_month_country": SALES_BY_MONTH_COUNTRY_SQL,
     "gold_sales_daily": SALES_DAILY_SQL,
     "gold_sorted_write": SALES_DAILY_SQL,

@@ -70,7 +70,7 @@ def build_silver(wh: Warehouse, raw: DataFrame, run_ts: Column, rules: Rules = D
     _check({"fact_sales": staged})
     fact_out = wh.replace(
         staged.withColumn("year_month", (F.col("date_sk") / 100).cast("int")),
-        "silver", "fact_sales", partition_by=["year_month"], sort_by=["product_sk"],
+        "silver", "fact_sales", partition_by=["year_month"], range_by=["year_month", "product_sk"], sort_by=["product_sk"],
     )
     stored["fact_sales"] = fact_out
     order = ["fact_main", "dim_country", "dim_customer", "dim_date", "dim_product", "fact_sales"]
@@ -81,9 +81,9 @@ def build_gold_sales(wh: Warehouse, main: DataFrame, run_ts: Column, rules: Rule
     """Daily, monthly and country marts; returns (table_name, row_count, total_revenue)."""
     merch = marts.merchandise_lines(main, rules)
     built = [
-        ("fact_sales_daily", wh.replace(marts.sales_daily(merch, run_ts), "gold", "fact_sales_daily", range_by=["month", "day"], sort_by=["month", "day"])),
-        ("fact_sales_monthly", wh.replace(marts.sales_monthly(merch, run_ts), "gold", "fact_sales_monthly", range_by=["year", "month"], sort_by=["year", "month"])),
-        ("fact_sales_country", wh.replace(marts.sales_country(merch, run_ts), "gold", "fact_sales_country", range_by=["country"], sort_by=["country"])),
+        ("fact_sales_daily", wh.replace(marts.sales_daily(merch, run_ts), "gold", "fact_sales_daily", one_file=True, sort_by=["month", "day"])),
+        ("fact_sales_monthly", wh.replace(marts.sales_monthly(merch, run_ts), "gold", "fact_sales_monthly", one_file=True, sort_by=["year", "month"])),
+        ("fact_sales_country", wh.replace(marts.sales_country(merch, run_ts), "gold", "fact_sales_country", one_file=True, sort_by=["country"])),
     ]
     parts = [
         df.agg(F.count(F.lit(1)).alias("row_count"), F.sum("total_revenue").cast(WIDE_MONEY).alias("total_revenue")).select(

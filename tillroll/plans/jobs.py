@@ -112,7 +112,7 @@ def silver_fact_sales(spark: SparkSession, source: str) -> DataFrame:
     )
     stored = ctx.warehouse.replace(
         staged.withColumn("year_month", (F.col("date_sk") / 100).cast("int")),
-        "silver", "fact_sales", partition_by=["year_month"], sort_by=["product_sk"],
+        "silver", "fact_sales", partition_by=["year_month"], range_by=["year_month", "product_sk"], sort_by=["product_sk"],
     )
     return stored.select(*facts.FACT_COLUMNS)
 
@@ -128,7 +128,7 @@ def star_layout_write(spark: SparkSession, source: str) -> DataFrame:
     _, fact = _fact(ctx)
     return ctx.warehouse.replace(
         fact.withColumn("year_month", (F.col("date_sk") / 100).cast("int")),
-        "silver", "fact_sales", partition_by=["year_month"], sort_by=["product_sk"],
+        "silver", "fact_sales", partition_by=["year_month"], range_by=["year_month", "product_sk"], sort_by=["product_sk"],
     )
 
 
@@ -150,7 +150,7 @@ def gold_sales_daily(spark: SparkSession, source: str) -> DataFrame:
     """Daily (month and day, years pooled) sales mart, stored in (month, day) order."""
     ctx = JobContext(spark, source)
     mart = marts.sales_daily(_merch(ctx), ctx.created_at)
-    return ctx.warehouse.replace(mart, "gold", "fact_sales_daily", range_by=["month", "day"], sort_by=["month", "day"])
+    return ctx.warehouse.replace(mart, "gold", "fact_sales_daily", one_file=True, sort_by=["month", "day"])
 
 
 def gold_sorted_write(spark: SparkSession, source: str) -> DataFrame:
@@ -166,7 +166,7 @@ def gold_sales_monthly(spark: SparkSession, source: str) -> DataFrame:
     """Monthly sales mart, stored in (year, month) order."""
     ctx = JobContext(spark, source)
     mart = marts.sales_monthly(_merch(ctx), ctx.created_at)
-    return ctx.warehouse.replace(mart, "gold", "fact_sales_monthly", range_by=["year", "month"], sort_by=["year", "month"])
+    return ctx.warehouse.replace(mart, "gold", "fact_sales_monthly", one_file=True, sort_by=["year", "month"])
 
 
 def mart_readback(spark: SparkSession, source: str) -> DataFrame:
@@ -182,7 +182,7 @@ def gold_sales_monthly_strict(spark: SparkSession, source: str) -> DataFrame:
 def gold_sales_country(spark: SparkSession, source: str) -> DataFrame:
     ctx = JobContext(spark, source)
     mart = marts.sales_country(_merch(ctx), ctx.created_at)
-    return ctx.warehouse.replace(mart, "gold", "fact_sales_country", range_by=["country"], sort_by=["country"])
+    return ctx.warehouse.replace(mart, "gold", "fact_sales_country", one_file=True, sort_by=["country"])
 
 
 def _customer_mart(ctx: JobContext) -> DataFrame:

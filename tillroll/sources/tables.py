@@ -15,6 +15,18 @@ from pyspark.sql import functions as F
 from tillroll.schemas import RAW_SCHEMA
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads an input that arrives in fewer partitions than there are cores.
+
+    Large inputs already scan as many splits and pass through unchanged; a small file
+    with few row groups would otherwise leave most cores idle in its first stage.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table ``name`` stored as ``folder/name.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -22,7 +34,7 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Typed raw invoice lines, conformed to the declared raw schema."""
-    df = read_input(spark, folder, "invoice_lines")
+    df = spread(read_input(spark, folder, "invoice_lines"))
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
 
 
@@ -48,15 +60,20 @@ class Warehouse:
         partition_by: list[str] | None = None,
         sort_by: list[str] | None = None,
         range_by: list[str] | None = None,
+        one_file: bool = False,
     ) -> DataFrame:
         """Overwrites ``layer.name`` with ``df`` and returns the stored table.
 
         ``range_by`` range-partitions the rows so files hold disjoint ascending ranges;
         ``sort_by`` orders rows within each file; ``partition_by`` writes one folder per
-        value for partition pruning.
+        value for partition pruning. ``one_file`` gathers a table that is small by
+        nature (bounded by the calendar or a code list, not by the data) into one file
+        after it has been computed in parallel.
         """
         self.ensure_layer(layer)
         out = df
+        if one_file:
+            out = out.repartition(1)
         if range_by:
             out = out.repartitionByRange(*[F.col(c).asc_nulls_first() for c in range_by])
         if sort_by:
