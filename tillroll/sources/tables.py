@@ -23,7 +23,9 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # Hashing the row spreads it without the sort a round-robin shuffle needs to be
+        # repeatable.
+        return df.repartition(cores, F.xxhash64(*df.columns))
     return df
 
 
