@@ -326,6 +326,24 @@ SELECT CAST(invoice_date AS DATE) AS full_date, CAST(sum(quantity * unit_price)
   count(DISTINCT {_k('invoice_no')}) AS total_orders, count(*) AS line_count
 FROM merch GROUP BY 1"""
 
+RFM_SCORES_SQL = f"""WITH c AS ({CUSTOMER_MART_SQL}),
+as_of AS (SELECT max(CAST(invoice_date AS DATE)) AS d FROM invoice_lines),
+base AS (
+  SELECT customer_id, CAST(date_diff('day', CAST(last_purchase_date AS DATE), as_of.d) AS INT) AS recency_days,
+    total_orders AS frequency, total_spend AS monetary
+  FROM c, as_of WHERE last_purchase_date IS NOT NULL),
+w AS (
+  SELECT *, count(*) OVER () AS n,
+    rank() OVER (ORDER BY recency_days DESC) - 1 AS wr,
+    rank() OVER (ORDER BY frequency) - 1 AS wf,
+    rank() OVER (ORDER BY monetary) - 1 AS wm
+  FROM base)
+SELECT customer_id, recency_days, frequency, monetary,
+  CAST(1 + floor(5 * wr / n) AS INT) AS r_score, CAST(1 + floor(5 * wf / n) AS INT) AS f_score,
+  CAST(1 + floor(5 * wm / n) AS INT) AS m_score,
+  CAST(1 + floor(5 * wr / n) AS INT) || CAST(1 + floor(5 * wf / n) AS INT) || CAST(1 + floor(5 * wm / n) AS INT) AS rfm_code
+FROM w"""
+
 LAYER_ROW_COUNTS_SQL = _with(MAIN_CTE) + """
 SELECT 'bronze' AS layer, count(*) AS row_count FROM invoice_lines
 UNION ALL SELECT 'silver', count(*) FROM main"""
@@ -460,6 +478,7 @@ ORACLE_SQL: dict[str, str] = {
     "data_quality_inspection": DATA_QUALITY_INSPECTION_SQL,
     "revenue_reconciliation": REVENUE_RECONCILIATION_SQL,
     "customer_key_crosswalk": CUSTOMER_KEY_CROSSWALK_SQL,
+    "customer_rfm_scores": RFM_SCORES_SQL,
     "stream_gold_sales_monthly": SALES_MONTHLY_SQL,
     "stream_daily_revenue": DAILY_REVENUE_SQL,
 }

@@ -17,13 +17,16 @@ from tillroll.sources.tables import Warehouse, read_input, read_raw_lines
 class JobContext:
     spark: SparkSession
     source: str
+    job: str = "adhoc"
     rules: Rules = DEFAULT_RULES
     run_ts: _dt.datetime = field(default_factory=now_utc)
     warehouse_folder: str | None = None
 
     @property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.warehouse_folder or warehouse_root(self.spark, self.source))
+        """The job's own warehouse: tables one job replaces never back another job's result."""
+        root = self.warehouse_folder or f"{warehouse_root(self.spark, self.source)}/{self.job}"
+        return Warehouse(self.spark, root)
 
     @property
     def created_at(self) -> Column:

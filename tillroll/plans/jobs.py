@@ -25,59 +25,59 @@ from tillroll.sources import export_csv
 
 def silver_fact_main(spark: SparkSession, source: str) -> DataFrame:
     """Deduplicated invoice lines with their exact amount."""
-    return JobContext(spark, source).main()
+    return JobContext(spark, source, job="silver_fact_main").main()
 
 
 def valid_sale_lines(spark: SparkSession, source: str) -> DataFrame:
-    return marts.valid_sale_lines(JobContext(spark, source).main())
+    return marts.valid_sale_lines(JobContext(spark, source, job="valid_sale_lines").main())
 
 
 def merchandise_lines(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="merchandise_lines")
     return marts.merchandise_lines(ctx.main(), ctx.rules)
 
 
 def customer_lines(spark: SparkSession, source: str) -> DataFrame:
-    return marts.customer_lines(JobContext(spark, source).main())
+    return marts.customer_lines(JobContext(spark, source, job="customer_lines").main())
 
 
 def line_revenue(spark: SparkSession, source: str) -> DataFrame:
-    return marts.with_line_revenue(JobContext(spark, source).main())
+    return marts.with_line_revenue(JobContext(spark, source, job="line_revenue").main())
 
 
 def invoice_class(spark: SparkSession, source: str) -> DataFrame:
-    return marts.with_invoice_class(JobContext(spark, source).main())
+    return marts.with_invoice_class(JobContext(spark, source, job="invoice_class").main())
 
 
 # ---------------------------------------------------------------- dimensions and keys
 
 
 def surrogate_keys(spark: SparkSession, source: str) -> DataFrame:
-    return dimensions.stock_code_keys(JobContext(spark, source).main())
+    return dimensions.stock_code_keys(JobContext(spark, source, job="surrogate_keys").main())
 
 
 def dim_country(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="dim_country")
     return ctx.warehouse.replace(dimensions.dim_country(ctx.main()), "silver", "dim_country")
 
 
 def dim_customer(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="dim_customer")
     return ctx.warehouse.replace(dimensions.dim_customer(ctx.main()), "silver", "dim_customer")
 
 
 def dim_date(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="dim_date")
     return ctx.warehouse.replace(dimensions.dim_date(ctx.main(), ctx.rules), "silver", "dim_date")
 
 
 def dim_date_sat_sun_weekend(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source, rules=Rules(weekend_days=(1, 7)))
+    ctx = JobContext(spark, source, job="dim_date_sat_sun_weekend", rules=Rules(weekend_days=(1, 7)))
     return dimensions.dim_date(ctx.main(), ctx.rules)
 
 
 def dim_product(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="dim_product")
     return ctx.warehouse.replace(dimensions.dim_product(ctx.main()), "silver", "dim_product")
 
 
@@ -104,7 +104,7 @@ def _fact(ctx: JobContext, null_safe: bool = False) -> tuple[dict[str, DataFrame
 
 
 def silver_fact_sales(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="silver_fact_sales")
     star, fact = _fact(ctx)
     staged = ctx.warehouse.replace(fact, "silver", "_fact_sales_staged")
     quality.assert_no_violations(
@@ -118,13 +118,13 @@ def silver_fact_sales(spark: SparkSession, source: str) -> DataFrame:
 
 
 def silver_fact_sales_null_safe(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="silver_fact_sales_null_safe")
     _, fact = _fact(ctx, null_safe=True)
     return fact
 
 
 def star_layout_write(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="star_layout_write")
     _, fact = _fact(ctx)
     return ctx.warehouse.replace(
         fact.withColumn("year_month", (F.col("date_sk") / 100).cast("int")),
@@ -133,7 +133,7 @@ def star_layout_write(spark: SparkSession, source: str) -> DataFrame:
 
 
 def star_sales_by_month_country(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="star_sales_by_month_country")
     star, fact = _fact(ctx)
     stored = ctx.warehouse.replace(fact, "silver", "fact_sales_flat")
     return facts.sales_by_month_country(stored, star["dim_date"], star["dim_country"])
@@ -148,7 +148,7 @@ def _merch(ctx: JobContext) -> DataFrame:
 
 def gold_sales_daily(spark: SparkSession, source: str) -> DataFrame:
     """Daily (month and day, years pooled) sales mart, stored in (month, day) order."""
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="gold_sales_daily")
     mart = marts.sales_daily(_merch(ctx), ctx.created_at)
     return ctx.warehouse.replace(mart, "gold", "fact_sales_daily", one_file=True, sort_by=["month", "day"])
 
@@ -158,13 +158,13 @@ def gold_sorted_write(spark: SparkSession, source: str) -> DataFrame:
 
 
 def gold_sales_daily_by_year(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="gold_sales_daily_by_year")
     return marts.sales_daily_by_year(_merch(ctx), ctx.created_at)
 
 
 def gold_sales_monthly(spark: SparkSession, source: str) -> DataFrame:
     """Monthly sales mart, stored in (year, month) order."""
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="gold_sales_monthly")
     mart = marts.sales_monthly(_merch(ctx), ctx.created_at)
     return ctx.warehouse.replace(mart, "gold", "fact_sales_monthly", one_file=True, sort_by=["year", "month"])
 
@@ -175,12 +175,12 @@ def mart_readback(spark: SparkSession, source: str) -> DataFrame:
 
 
 def gold_sales_monthly_strict(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="gold_sales_monthly_strict")
     return marts.sales_monthly_strict(_merch(ctx), ctx.created_at)
 
 
 def gold_sales_country(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="gold_sales_country")
     mart = marts.sales_country(_merch(ctx), ctx.created_at)
     return ctx.warehouse.replace(mart, "gold", "fact_sales_country", one_file=True, sort_by=["country"])
 
@@ -194,50 +194,50 @@ def _customer_mart(ctx: JobContext) -> DataFrame:
 
 
 def gold_customer(spark: SparkSession, source: str) -> DataFrame:
-    return _customer_mart(JobContext(spark, source))
+    return _customer_mart(JobContext(spark, source, job="gold_customer"))
 
 
 def gold_customer_fractional_basket(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source, rules=Rules(fractional_basket=True))
+    ctx = JobContext(spark, source, job="gold_customer_fractional_basket", rules=Rules(fractional_basket=True))
     return marts.customer_mart(ctx.main(), ctx.rules)
 
 
 def customer_segment(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="customer_segment")
     return marts.customer_segment(ctx.main(), ctx.rules)
 
 
 def gold_dim_product(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="gold_dim_product")
     return ctx.warehouse.replace(dimensions.gold_dim_product(_merch(ctx)), "gold", "dim_product_gold")
 
 
 def gold_product_sales(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="gold_product_sales")
     return ctx.warehouse.replace(marts.product_sales(_merch(ctx)), "gold", "fact_product_sales")
 
 
 def gold_dim_date(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="gold_dim_date")
     return ctx.warehouse.replace(dimensions.gold_dim_date(ctx.main(), ctx.rules), "gold", "dim_date_gold")
 
 
 def gold_time_analysis(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="gold_time_analysis")
     return ctx.warehouse.replace(marts.time_analysis(_merch(ctx)), "gold", "fact_time_analysis")
 
 
 def operational_charges(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="operational_charges")
     return reports.operational_charges(ctx.main(), ctx.table("charge_codes"))
 
 
 def cancellations_by_product(spark: SparkSession, source: str) -> DataFrame:
-    return reports.cancellations_by_product(JobContext(spark, source).main())
+    return reports.cancellations_by_product(JobContext(spark, source, job="cancellations_by_product").main())
 
 
 def segment_monthly_revenue(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="segment_monthly_revenue")
     main = ctx.warehouse.replace(ctx.main(), "silver", "fact_main")
     return reports.segment_monthly_revenue(
         marts.merchandise_lines(main, ctx.rules), marts.customer_segment(main, ctx.rules)
@@ -257,7 +257,7 @@ def top_products_by_revenue(spark: SparkSession, source: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="revenue_reconciliation")
     wh = ctx.warehouse
     main = wh.replace(ctx.main(), "silver", "fact_main")
     merch = marts.merchandise_lines(main, ctx.rules)
@@ -272,7 +272,7 @@ def revenue_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 
 
 def customer_key_crosswalk(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="customer_key_crosswalk")
     wh = ctx.warehouse
     main = wh.replace(ctx.main(), "silver", "fact_main")
     dim = wh.replace(dimensions.dim_customer(main), "silver", "dim_customer")
@@ -284,24 +284,24 @@ def customer_key_crosswalk(spark: SparkSession, source: str) -> DataFrame:
 
 
 def bronze_csv_load(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="bronze_csv_load")
     parsed = export_csv.parse_export_lines(ctx.table("export_csv_lines"), ctx.rules)
     return export_csv.loaded_rows(parsed, ctx.rules)
 
 
 def csv_rejected_lines(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="csv_rejected_lines")
     parsed = export_csv.parse_export_lines(ctx.table("export_csv_lines"), ctx.rules)
     return ctx.warehouse.replace(export_csv.rejected_lines(parsed), "bronze", "quarantine_lines", sort_by=["file_name", "line_no"])
 
 
 def bronze_load(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="bronze_load")
     return builds.load_bronze(ctx.warehouse, ctx.table("export_csv_lines"), ctx.rules)
 
 
 def silver_build(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="silver_build")
     raw = ctx.warehouse.replace(ctx.raw(), "bronze", "fact_transactions_raw")
     return builds.build_silver(ctx.warehouse, raw, ctx.created_at, ctx.rules)
 
@@ -311,45 +311,45 @@ def _stored_main(ctx: JobContext) -> DataFrame:
 
 
 def gold_sales_build(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="gold_sales_build")
     return builds.build_gold_sales(ctx.warehouse, _stored_main(ctx), ctx.created_at, ctx.rules)
 
 
 def gold_customer_build(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="gold_customer_build")
     return builds.build_gold_customer(ctx.warehouse, _stored_main(ctx), ctx.rules)
 
 
 def gold_product_build(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="gold_product_build")
     return builds.build_gold_product(ctx.warehouse, _stored_main(ctx), ctx.rules)
 
 
 def gold_time_build(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="gold_time_build")
     return builds.build_gold_time(ctx.warehouse, _stored_main(ctx), ctx.rules)
 
 
 def layer_refresh(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="layer_refresh")
     return refresh.layer_refresh(ctx.warehouse, ctx.table("export_csv_lines"), ctx.rules)
 
 
 def table_full_refresh(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="table_full_refresh")
     return ctx.warehouse.replace(ctx.main(), "silver", "fact_main").select(*MAIN_COLUMNS)
 
 
 def schema_conform(spark: SparkSession, source: str) -> DataFrame:
     from tillroll.operators.conform import conform
 
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="schema_conform")
     conformed = conform(ctx.raw(), ctx.rules.main_widths, required=(), run_ts=ctx.created_at)
     return ctx.warehouse.replace(conformed, "bronze", "conformed_lines")
 
 
 def incremental_fact_main_merge(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="incremental_fact_main_merge")
     ctx.warehouse.replace(ctx.main(), "silver", "fact_main")
     batch = export_csv.loaded_rows(export_csv.parse_export_lines(ctx.table("export_csv_lines"), ctx.rules), ctx.rules)
     merged, _ = incremental.merge_fact_main(ctx.warehouse, batch)
@@ -357,7 +357,7 @@ def incremental_fact_main_merge(spark: SparkSession, source: str) -> DataFrame:
 
 
 def incremental_dim_customer_upsert(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="incremental_dim_customer_upsert")
     ctx.warehouse.replace(dimensions.dim_customer(ctx.main()), "silver", "dim_customer")
     batch = export_csv.loaded_rows(export_csv.parse_export_lines(ctx.table("export_csv_lines"), ctx.rules), ctx.rules)
     return incremental.upsert_dim_customer(ctx.warehouse, batch)
@@ -367,45 +367,45 @@ def incremental_dim_customer_upsert(spark: SparkSession, source: str) -> DataFra
 
 
 def column_profile(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="column_profile")
     return quality.column_profile({"invoice_lines": ctx.raw(), "fact_main": ctx.main()})
 
 
 def duplicate_rows(spark: SparkSession, source: str) -> DataFrame:
-    return duplicate_groups(JobContext(spark, source).raw())
+    return duplicate_groups(JobContext(spark, source, job="duplicate_rows").raw())
 
 
 def layer_row_counts(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="layer_row_counts")
     return quality.layer_row_counts(ctx.raw(), ctx.main())
 
 
 def completeness(spark: SparkSession, source: str) -> DataFrame:
-    return quality.completeness(JobContext(spark, source).raw())
+    return quality.completeness(JobContext(spark, source, job="completeness").raw())
 
 
 def negative_quantity_rows(spark: SparkSession, source: str) -> DataFrame:
-    return quality.negative_quantity_rows(JobContext(spark, source).raw())
+    return quality.negative_quantity_rows(JobContext(spark, source, job="negative_quantity_rows").raw())
 
 
 def negative_quantity_count(spark: SparkSession, source: str) -> DataFrame:
-    return quality.negative_quantity_count(JobContext(spark, source).raw())
+    return quality.negative_quantity_count(JobContext(spark, source, job="negative_quantity_count").raw())
 
 
 def distinct_invoices(spark: SparkSession, source: str) -> DataFrame:
-    return quality.distinct_invoices(JobContext(spark, source).main())
+    return quality.distinct_invoices(JobContext(spark, source, job="distinct_invoices").main())
 
 
 def guest_line_count(spark: SparkSession, source: str) -> DataFrame:
-    return quality.guest_line_count(JobContext(spark, source).main())
+    return quality.guest_line_count(JobContext(spark, source, job="guest_line_count").main())
 
 
 def transaction_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    return quality.transaction_reconciliation(JobContext(spark, source).main())
+    return quality.transaction_reconciliation(JobContext(spark, source, job="transaction_reconciliation").main())
 
 
 def constraint_violations(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="constraint_violations")
     star, fact = _fact(ctx)
     tables = {k: v for k, v in star.items() if k != "fact_main"}
     tables["fact_sales"] = ctx.warehouse.replace(fact, "silver", "_fact_sales_staged")
@@ -414,39 +414,39 @@ def constraint_violations(spark: SparkSession, source: str) -> DataFrame:
 
 
 def data_quality_inspection(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="data_quality_inspection")
     return quality.inspection_figures(ctx.raw(), ctx.main())
 
 
 def table_preview(spark: SparkSession, source: str) -> DataFrame:
-    return quality.table_preview(JobContext(spark, source).raw(), 50)
+    return quality.table_preview(JobContext(spark, source, job="table_preview").raw(), 50)
 
 
 def guest_lines_top(spark: SparkSession, source: str) -> DataFrame:
-    return quality.guest_lines_top(JobContext(spark, source).main(), 1000)
+    return quality.guest_lines_top(JobContext(spark, source, job="guest_lines_top").main(), 1000)
 
 
 def cancellation_lines(spark: SparkSession, source: str) -> DataFrame:
-    return quality.cancellation_lines(JobContext(spark, source).main(), 100)
+    return quality.cancellation_lines(JobContext(spark, source, job="cancellation_lines").main(), 100)
 
 
 def adjustment_lines(spark: SparkSession, source: str) -> DataFrame:
-    return quality.adjustment_lines(JobContext(spark, source).raw(), 100)
+    return quality.adjustment_lines(JobContext(spark, source, job="adjustment_lines").raw(), 100)
 
 
 # ---------------------------------------------------------------- estimates and models
 
 
 def approx_gold_sales_monthly(spark: SparkSession, source: str) -> DataFrame:
-    return analytics.approx_sales_monthly(_merch(JobContext(spark, source)))
+    return analytics.approx_sales_monthly(_merch(JobContext(spark, source, job="approx_gold_sales_monthly")))
 
 
 def order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    return analytics.order_value_quantiles(_merch(JobContext(spark, source)))
+    return analytics.order_value_quantiles(_merch(JobContext(spark, source, job="order_value_quantiles")))
 
 
 def line_sample(spark: SparkSession, source: str) -> DataFrame:
-    return analytics.line_sample(JobContext(spark, source).main(), 0.01, seed=42)
+    return analytics.line_sample(JobContext(spark, source, job="line_sample").main(), 0.01, seed=42)
 
 
 def _as_of(main: DataFrame):
@@ -454,7 +454,7 @@ def _as_of(main: DataFrame):
 
 
 def customer_rfm_scores(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="customer_rfm_scores")
     main = ctx.warehouse.replace(ctx.main(), "silver", "fact_main")
     mart = ctx.warehouse.replace(marts.customer_mart(main, ctx.rules), "gold", "fact_customer")
     with_as_of = mart.crossJoin(F.broadcast(_as_of(main)))
@@ -462,7 +462,7 @@ def customer_rfm_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def customer_kmeans_segments(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="customer_kmeans_segments")
     main = ctx.warehouse.replace(ctx.main(), "silver", "fact_main")
     mart = ctx.warehouse.replace(marts.customer_mart(main, ctx.rules), "gold", "fact_customer")
     with_as_of = mart.crossJoin(F.broadcast(_as_of(main)))
@@ -470,14 +470,14 @@ def customer_kmeans_segments(spark: SparkSession, source: str) -> DataFrame:
 
 
 def customer_churn_model(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="customer_churn_model")
     main = ctx.warehouse.replace(ctx.main(), "silver", "fact_main")
     scored, _ = analytics.churn_model(marts.customer_lines(main))
     return scored
 
 
 def customer_lifetime_value_model(spark: SparkSession, source: str) -> DataFrame:
-    ctx = JobContext(spark, source)
+    ctx = JobContext(spark, source, job="customer_lifetime_value_model")
     main = ctx.warehouse.replace(ctx.main(), "silver", "fact_main")
     scored, _ = analytics.lifetime_value_model(marts.customer_lines(main))
     return scored
