@@ -29,14 +29,9 @@ def dedupe_lines(raw: DataFrame) -> DataFrame:
     keys; duplicates are already combined map-side before it.
     """
     texts = F.struct(*[F.col(c) for c in TEXT_COLUMNS])
-    kept = raw.groupBy(*_group_keys(raw)).agg(
-        F.min(texts).alias("_m"),
-        F.first("quantity").alias("quantity"),
-        F.first("invoice_date").alias("invoice_date"),
-        F.first("unit_price").alias("unit_price"),
-    )
+    kept = raw.groupBy(*_group_keys(raw)).agg(F.min(texts).alias("_m"))
     out = kept.select(
-        *[F.col(f"_m.{c}").alias(c) if c in TEXT_COLUMNS else F.col(c) for c in RAW_COLUMNS]
+        *[F.col(f"_m.{c}" if c in TEXT_COLUMNS else f"_k_{c}").alias(c) for c in RAW_COLUMNS]
     )
     return out.withColumn("total_amount", line_amount()).select(*MAIN_COLUMNS)
 

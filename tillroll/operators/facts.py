@@ -9,7 +9,7 @@ from tillroll.functions.calendar import date_key
 from tillroll.functions.money import line_revenue
 from tillroll.functions.rules import is_valid_sale
 from tillroll.functions.text import key
-from tillroll.operators.keys import with_dense_key
+from tillroll.operators.keys import broadcast_if_small, with_dense_key
 from tillroll.schemas import MONEY, WIDE_MONEY
 
 FACT_COLUMNS = [
@@ -41,8 +41,11 @@ def sales_fact(
     description, country or date drop out (unless ``null_safe_product`` matches null
     codes and descriptions to their own product rows). Guests keep a null customer key.
     The product and customer dimensions grow with the data, so their joins are left to
-    the planner (AQE broadcasts them when they turn out small); the date dimension is
-    bounded by the calendar and is broadcast.
+    the planner: adaptive execution broadcasts them when they turn out small and splits
+    skewed partitions (one customer may hold a tenth of the lines) when they do not. The
+    country and date dimensions are bounded by the country list and the calendar; they
+    are broadcast after their row count is checked, since one country holds most lines
+    and a shuffle join on it would put them all in one task.
     """
     lines = main.where(is_valid_sale()).select(
         "invoice_no",
@@ -58,17 +61,21 @@ def sales_fact(
         "product_sk", key("stock_code").alias("_pc"), key("product_name").alias("_pd")
     )
     customers = dim_customer.select("customer_sk", key("customer_id").alias("_cu"))
-    countries = dim_country.select("country_sk", key("country_name").alias("_cn"))
-    dates = dim_date.select("date_sk", F.col("full_date").alias("_dd"))
+    countries = broadcast_if_small(dim_country.select("country_sk", key("country_name").alias("_cn")))
+    dates = broadcast_if_small(dim_date.select("date_sk", F.col("full_date").alias("_dd")))
     if null_safe_product:
         pcond = lines["_kc"].eqNullSafe(products["_pc"]) & lines["_kd"].eqNullSafe(products["_pd"])
     else:
         pcond = (lines["_kc"] == products["_pc"]) & (lines["_kd"] == products["_pd"])
+    with_product = lines.join(products, pcond, "inner")
+    # Guest lines (a quarter of all lines) have no customer to look up; keeping them out
+    # of the join keeps their null keys from landing in one shuffle partition.
+    known = with_product.where(F.col("_ku").isNotNull()).join(customers, F.col("_ku") == customers["_cu"], "left")
+    guests = with_product.where(F.col("_ku").isNull()).withColumn("customer_sk", F.lit(None).cast("bigint"))
+    with_customer = known.drop("_cu").unionByName(guests)
     joined = (
-        lines.join(products, pcond, "inner")
-        .join(customers, lines["_ku"] == customers["_cu"], "left")
-        .join(countries, lines["_kn"] == countries["_cn"], "inner")
-        .join(F.broadcast(dates), lines["_d"] == dates["_dd"], "inner")
+        with_customer.join(countries, with_customer["_kn"] == countries["_cn"], "inner")
+        .join(dates, with_customer["_d"] == dates["_dd"], "inner")
     )
     rows = joined.select(
         "invoice_no",

@@ -82,3 +82,14 @@ def with_count_below(df: DataFrame, col: str | Column, name: str, partitions: in
         .withColumn(name, (F.col("_ko") + F.col("_kr")).cast("bigint"))
         .drop("_kp", "_kr", "_ko", "_kv")
     )
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Marks a lookup table for broadcast when it has at most ``max_rows`` rows.
+
+    The count runs on the (stored, small) lookup table itself. Beyond the limit the
+    table is returned unmarked and the planner picks a shuffle join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -38,6 +38,12 @@ class JobContext:
     def table(self, name: str) -> DataFrame:
         return read_input(self.spark, self.source, name)
 
-    def main(self) -> DataFrame:
-        """Deduplicated lines computed from the raw input."""
-        return dedupe_lines(self.raw())
+    def main(self, where: Column | None = None) -> DataFrame:
+        """Deduplicated lines computed from the raw input.
+
+        ``where`` may only test what all lines of a duplicate group share (text by key,
+        null-ness, the exact numbers and dates), as the line rules do; it is then applied
+        before deduplication, which gives the same rows and shuffles fewer of them.
+        """
+        raw = self.raw()
+        return dedupe_lines(raw if where is None else raw.where(where))

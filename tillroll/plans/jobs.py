@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import Rules
+from tillroll.functions.rules import is_customer_line, is_merchandise, is_valid_sale
 from tillroll.functions.text import key
 from tillroll.operators import analytics, dimensions, facts, marts, quality, reports
 from tillroll.operators.dedup import duplicate_groups
@@ -29,16 +30,16 @@ def silver_fact_main(spark: SparkSession, source: str) -> DataFrame:
 
 
 def valid_sale_lines(spark: SparkSession, source: str) -> DataFrame:
-    return marts.valid_sale_lines(JobContext(spark, source, job="valid_sale_lines").main())
+    return marts.valid_sale_lines(JobContext(spark, source, job="valid_sale_lines").main(where=is_valid_sale()))
 
 
 def merchandise_lines(spark: SparkSession, source: str) -> DataFrame:
     ctx = JobContext(spark, source, job="merchandise_lines")
-    return marts.merchandise_lines(ctx.main(), ctx.rules)
+    return _merch(ctx)
 
 
 def customer_lines(spark: SparkSession, source: str) -> DataFrame:
-    return marts.customer_lines(JobContext(spark, source, job="customer_lines").main())
+    return marts.customer_lines(JobContext(spark, source, job="customer_lines").main(where=is_customer_line()))
 
 
 def line_revenue(spark: SparkSession, source: str) -> DataFrame:
@@ -143,7 +144,7 @@ def star_sales_by_month_country(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _merch(ctx: JobContext) -> DataFrame:
-    return marts.merchandise_lines(ctx.main(), ctx.rules)
+    return marts.merchandise_lines(ctx.main(where=is_merchandise(ctx.rules)), ctx.rules)
 
 
 def gold_sales_daily(spark: SparkSession, source: str) -> DataFrame:
@@ -186,7 +187,9 @@ def gold_sales_country(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _customer_mart(ctx: JobContext) -> DataFrame:
-    staged = ctx.warehouse.replace(marts.customer_mart(ctx.main(), ctx.rules), "gold", "_fact_customer_staged")
+    staged = ctx.warehouse.replace(
+        marts.customer_mart(ctx.main(where=is_customer_line()), ctx.rules), "gold", "_fact_customer_staged"
+    )
     quality.assert_no_violations(
         quality.constraint_violations({"fact_customer": staged}, [c for c in quality.STAR_CONSTRAINTS if c[0] == "fact_customer"])
     )
@@ -199,12 +202,12 @@ def gold_customer(spark: SparkSession, source: str) -> DataFrame:
 
 def gold_customer_fractional_basket(spark: SparkSession, source: str) -> DataFrame:
     ctx = JobContext(spark, source, job="gold_customer_fractional_basket", rules=Rules(fractional_basket=True))
-    return marts.customer_mart(ctx.main(), ctx.rules)
+    return marts.customer_mart(ctx.main(where=is_customer_line()), ctx.rules)
 
 
 def customer_segment(spark: SparkSession, source: str) -> DataFrame:
     ctx = JobContext(spark, source, job="customer_segment")
-    return marts.customer_segment(ctx.main(), ctx.rules)
+    return marts.customer_segment(ctx.main(where=is_customer_line()), ctx.rules)
 
 
 def gold_dim_product(spark: SparkSession, source: str) -> DataFrame:
