@@ -5,6 +5,7 @@ Counts are single-pass aggregates; previews are bounded top-k or limit reads.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -196,3 +197,27 @@ def inspection_figures(raw: DataFrame, main: DataFrame) -> DataFrame:
     ]
     stack = ", ".join(f"'{n}', CAST({n} AS BIGINT)" for n in names)
     return wide.selectExpr(f"stack({len(names)}, {stack}) AS (check_name, value)")
+
+
+@dataclass
+class Inspection:
+    """Everything the inspection run reports: figures, column profile and previews."""
+
+    figures: DataFrame
+    profile: DataFrame
+    raw_preview: DataFrame
+    guest_preview: DataFrame
+    cancellation_preview: DataFrame
+    adjustment_preview: DataFrame
+
+
+def inspect(raw: DataFrame, main: DataFrame) -> Inspection:
+    """The inspection checks on raw and deduplicated lines (main should be stored)."""
+    return Inspection(
+        figures=inspection_figures(raw, main),
+        profile=column_profile({"invoice_lines": raw, "fact_main": main}),
+        raw_preview=table_preview(raw, 50),
+        guest_preview=guest_lines_top(main, 1000),
+        cancellation_preview=cancellation_lines(main, 100),
+        adjustment_preview=adjustment_lines(raw, 100),
+    )

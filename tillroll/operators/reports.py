@@ -122,3 +122,60 @@ def customer_key_crosswalk(dim_customer: DataFrame, mart: DataFrame) -> DataFram
         "mart_customer_sk",
         F.col("mart_customer_sk").isNotNull().alias("in_mart"),
     )
+
+
+def cohort_retention(cust_lines: DataFrame) -> DataFrame:
+    """Share of each first-purchase month's customers who buy in each later month.
+
+    A customer's cohort is the 'yyyy-MM' of their first customer line; lines without a
+    date are skipped. One row per (cohort, activity month) with at least one buyer.
+    """
+    months = (
+        cust_lines.where(F.col("invoice_date").isNotNull())
+        .select(key("customer_id").alias("_ku"), F.date_format("invoice_date", "yyyy-MM").alias("activity_month"))
+        .distinct()
+    )
+    cohorts = months.groupBy("_ku").agg(F.min("activity_month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    active = (
+        months.join(cohorts, "_ku")
+        .groupBy("cohort_month", "activity_month")
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    since = F.months_between(F.to_date("activity_month", "yyyy-MM"), F.to_date("cohort_month", "yyyy-MM")).cast("int")
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month",
+        "activity_month",
+        since.alias("months_since_first"),
+        "cohort_customers",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention_rate"),
+    )
+
+
+def country_month_growth(merch: DataFrame) -> DataFrame:
+    """Revenue per country and month against the same country's previous calendar month.
+
+    growth_pct = 100 * (revenue - previous) / previous, rounded half away from zero to
+    cents; null when the previous month had no lines or no revenue.
+    """
+    keyed = merch.where(F.col("invoice_date").isNotNull()).withColumn("_kn", key("country"))
+    monthly = keyed.groupBy("_kn", F.trunc(F.to_date("invoice_date"), "month").alias("_m")).agg(
+        F.sum(line_revenue()).alias("_rev")
+    )
+    prev = monthly.select(
+        F.col("_kn").alias("_pk"), F.add_months("_m", 1).alias("_pm"), F.col("_rev").alias("_prev")
+    )
+    names = smallest_spelling(keyed, "_kn", "country")
+    j = monthly.join(prev, monthly["_kn"].eqNullSafe(prev["_pk"]) & (monthly["_m"] == prev["_pm"]), "left")
+    j = j.join(names, j["_kn"].eqNullSafe(names["_kn"]), "left")
+    from tillroll.functions.money import percent_of
+
+    change = F.col("_rev") - F.col("_prev")
+    return j.select(
+        "country",
+        F.date_format("_m", "yyyy-MM").alias("year_month"),
+        F.col("_rev").cast(MONEY).alias("total_revenue"),
+        F.col("_prev").cast(MONEY).alias("previous_revenue"),
+        percent_of(change, F.col("_prev"), scale=2).cast("decimal(18,2)").alias("growth_pct"),
+    )

@@ -344,6 +344,31 @@ SELECT customer_id, recency_days, frequency, monetary,
   CAST(1 + floor(5 * wr / n) AS INT) || CAST(1 + floor(5 * wf / n) AS INT) || CAST(1 + floor(5 * wm / n) AS INT) AS rfm_code
 FROM w"""
 
+COHORT_RETENTION_SQL = _with(MAIN_CTE, CUSTOMER_LINES_CTE) + f"""
+, months AS (
+  SELECT DISTINCT {_k('customer_id')} AS k, strftime(invoice_date, '%Y-%m') AS m FROM cust WHERE invoice_date IS NOT NULL),
+cohorts AS (SELECT k, min(m) AS cohort_month FROM months GROUP BY k),
+sizes AS (SELECT cohort_month, count(*) AS cohort_customers FROM cohorts GROUP BY 1)
+SELECT c.cohort_month, m.m AS activity_month,
+  CAST(date_diff('month', strptime(c.cohort_month, '%Y-%m'), strptime(m.m, '%Y-%m')) AS INT) AS months_since_first,
+  s.cohort_customers, count(*) AS active_customers, count(*) / s.cohort_customers AS retention_rate
+FROM months m JOIN cohorts c USING (k) JOIN sizes s USING (cohort_month)
+GROUP BY c.cohort_month, m.m, s.cohort_customers"""
+
+COUNTRY_MONTH_GROWTH_SQL = _with(MAIN_CTE, MERCH_CTE) + f"""
+, g AS (
+  SELECT {_k('country')} AS k, date_trunc('month', invoice_date) AS m, sum(quantity * unit_price) AS rev
+  FROM merch WHERE invoice_date IS NOT NULL GROUP BY 1, 2),
+names AS (SELECT {_k('country')} AS k, min(country) AS country FROM merch WHERE invoice_date IS NOT NULL GROUP BY 1)
+SELECT n.country, strftime(a.m, '%Y-%m') AS year_month, CAST(a.rev AS DECIMAL(18,2)) AS total_revenue,
+  CAST(p.rev AS DECIMAL(18,2)) AS previous_revenue,
+  CASE WHEN p.rev IS NULL OR p.rev = 0 THEN NULL ELSE CAST(
+    CAST(sign(a.rev - p.rev) * sign(p.rev) * ((2 * abs(CAST((a.rev - p.rev) * 100 AS HUGEINT)) * 10000 // abs(CAST(p.rev * 100 AS HUGEINT)) + 1) // 2)
+    AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2)) END AS growth_pct
+FROM g a
+LEFT JOIN g p ON a.k IS NOT DISTINCT FROM p.k AND p.m = a.m - INTERVAL 1 MONTH
+LEFT JOIN names n ON a.k IS NOT DISTINCT FROM n.k"""
+
 LAYER_ROW_COUNTS_SQL = _with(MAIN_CTE) + """
 SELECT 'bronze' AS layer, count(*) AS row_count FROM invoice_lines
 UNION ALL SELECT 'silver', count(*) FROM main"""
@@ -479,6 +504,8 @@ ORACLE_SQL: dict[str, str] = {
     "revenue_reconciliation": REVENUE_RECONCILIATION_SQL,
     "customer_key_crosswalk": CUSTOMER_KEY_CROSSWALK_SQL,
     "customer_rfm_scores": RFM_SCORES_SQL,
+    "customer_cohort_retention": COHORT_RETENTION_SQL,
+    "country_month_growth": COUNTRY_MONTH_GROWTH_SQL,
     "stream_gold_sales_monthly": SALES_MONTHLY_SQL,
     "stream_daily_revenue": DAILY_REVENUE_SQL,
 }

@@ -283,6 +283,15 @@ def customer_key_crosswalk(spark: SparkSession, source: str) -> DataFrame:
     return reports.customer_key_crosswalk(dim, mart)
 
 
+def customer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+    ctx = JobContext(spark, source, job="customer_cohort_retention")
+    return reports.cohort_retention(marts.customer_lines(ctx.main(where=is_customer_line())))
+
+
+def country_month_growth(spark: SparkSession, source: str) -> DataFrame:
+    return reports.country_month_growth(_merch(JobContext(spark, source, job="country_month_growth")))
+
+
 # ---------------------------------------------------------------- layer builds
 
 
@@ -418,7 +427,8 @@ def constraint_violations(spark: SparkSession, source: str) -> DataFrame:
 
 def data_quality_inspection(spark: SparkSession, source: str) -> DataFrame:
     ctx = JobContext(spark, source, job="data_quality_inspection")
-    return quality.inspection_figures(ctx.raw(), ctx.main())
+    main = ctx.warehouse.replace(ctx.main(), "silver", "fact_main")
+    return quality.inspect(ctx.raw(), main).figures
 
 
 def table_preview(spark: SparkSession, source: str) -> DataFrame:
