@@ -253,7 +253,7 @@ def test_top_customers_keep_ties(spark):
     assert sorted(got4.values()) == [1, 1, 3, 4, 4, 4]
 
 
-def test_monthly_sql_reference_is_consistent(spark, small):
+def test_monthly_sql_total_matches_job(spark, small):
     con = duck(small)
     total = sum(r[4] for r in con.sql(SALES_MONTHLY_SQL).fetchall())
     rev = jobs.gold_sales_monthly(spark, small).agg(F.sum("total_revenue")).first()[0]

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows as that SQL over the same tables."""
+"""Each job with a SQL statement of its result returns the same rows as that SQL."""
 
 from __future__ import annotations
 

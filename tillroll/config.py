@@ -30,8 +30,8 @@ MAIN_WIDTHS = {
 class Rules:
     """Switches and constants that decide what the marts count.
 
-    The defaults reproduce the warehouse as originally specified, including its quirks;
-    each switch offers the likely intended behaviour instead.
+    The defaults keep the warehouse's established reporting rules, quirks included, so
+    figures stay comparable with earlier reports; each switch offers the corrected rule.
     """
 
     excluded_charge_codes: tuple[str, ...] = EXCLUDED_CHARGE_CODES

@@ -1,7 +1,6 @@
 """Star-schema dimensions built from the deduplicated lines (main), unfiltered.
 
-Cancellations and charges create members and move first and last dates, as in the
-original warehouse. Text members are grouped by key and show their smallest spelling.
+Cancellations and charges create members and move first and last dates. Text members are grouped by key and show their smallest spelling.
 """
 
 from __future__ import annotations

@@ -16,7 +16,7 @@ from tillroll.schemas import MONEY, WIDE_MONEY
 def operational_charges(main: DataFrame, charge_codes: DataFrame) -> DataFrame:
     """Lines carrying a charge code, by code and invoice class.
 
-    The code list is a small fixed reference table, so it is broadcast.
+    The code list is a small fixed lookup table, so it is broadcast.
     """
     codes = charge_codes.select(key("stock_code").alias("_kc"), F.col("stock_code").alias("code"), "kind")
     lines = main.select(

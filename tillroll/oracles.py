@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for jobs whose result plain SQL can state.
+"""SQL statements (DuckDB dialect) of the results of jobs that plain SQL can state.
 
 Each statement reads the input tables registered as views under their names
 (``invoice_lines``, ``export_csv_lines``, ``charge_codes``) and returns the same rows
