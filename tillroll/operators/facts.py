@@ -26,7 +26,7 @@ FACT_COLUMNS = [
 ]
 
 
-def sales_fact(
+def sales_fact_rows(
     main: DataFrame,
     dim_product: DataFrame,
     dim_customer: DataFrame,
@@ -35,7 +35,7 @@ def sales_fact(
     run_ts: Column,
     null_safe_product: bool = False,
 ) -> DataFrame:
-    """Valid sale lines with their four dimension keys and exact revenue.
+    """Valid sale lines with their four dimension keys and exact revenue, not yet keyed.
 
     Product, country and date lookups are inner joins, so lines without a code,
     description, country or date drop out (unless ``null_safe_product`` matches null
@@ -88,11 +88,33 @@ def sales_fact(
         line_revenue().cast(MONEY).alias("line_revenue"),
         run_ts.alias("created_at"),
     )
-    # The key's assignment is open, so the rows are numbered where they are: one
-    # materialisation and no extra shuffle.
+    return rows
+
+
+def sales_fact(
+    main: DataFrame,
+    dim_product: DataFrame,
+    dim_customer: DataFrame,
+    dim_country: DataFrame,
+    dim_date: DataFrame,
+    run_ts: Column,
+    null_safe_product: bool = False,
+) -> DataFrame:
+    """The sales fact with ``sales_sk`` 1..N.
+
+    The key's assignment is open, so rows are numbered where they are: one
+    materialisation and no extra shuffle. Pipelines that store the rows first use
+    :func:`key_stored_rows` instead and skip that materialisation.
+    """
+    rows = sales_fact_rows(main, dim_product, dim_customer, dim_country, dim_date, run_ts, null_safe_product)
     return with_dense_key(rows, None, "sales_sk").select(*FACT_COLUMNS)
 
 
+def key_stored_rows(stored_rows: DataFrame) -> DataFrame:
+    """Numbers fact rows read back from storage; the scan is stable, so no checkpoint."""
+    return with_dense_key(stored_rows, None, "sales_sk", stored=True).select(*FACT_COLUMNS)
+
+
 def sales_by_month_country(fact: DataFrame, dim_date: DataFrame, dim_country: DataFrame) -> DataFrame:
     """Revenue, units, orders and lines by year, month and country name."""
     dates = dim_date.select("date_sk", "year", "month")

@@ -37,16 +37,21 @@ def with_dense_key(
     order: list[str | Column] | None,
     name: str,
     partitions: int | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Adds ``name``: values 1..N, in ascending ``order`` (nulls first) when given.
 
+    ``stored`` says that ``df`` is a plain scan of a stored table, which already yields
+    the same partitions in the same order on every read, so an unordered numbering needs
+    no checkpoint.
+
     The input is computed once and checkpointed. With an order, the checkpointed rows
     are range-partitioned and sorted (the range sampling then reads the checkpoint, not
     the input's plan) and checkpointed again, so both passes below see the same
     partitions. Rows tied on ``order`` get consecutive keys in an arbitrary order.
     Without an order no shuffle is added at all.
     """
-    staged = _stable(df)
+    staged = df if (stored and not order) else _stable(df)
     if order:
         cols = [F.col(c) if isinstance(c, str) else c for c in order]
         staged = _stable(staged.repartitionByRange(partitions or _partitions(df), *cols).sortWithinPartitions(*cols))

@@ -62,21 +62,31 @@ def build_silver(wh: Warehouse, raw: DataFrame, run_ts: Column, rules: Rules = D
     staged_dims = {name: wh.replace(df, "silver", f"_{name}_staged") for name, df in dims.items()}
     _check(staged_dims)
     stored = {name: wh.replace(df, "silver", name) for name, df in staged_dims.items()}
-    fact = facts.sales_fact(
+    rows = facts.sales_fact_rows(
         main, stored["dim_product"], stored["dim_customer"], stored["dim_country"], stored["dim_date"],
         run_ts, null_safe_product=rules.null_safe_product_join,
     )
-    staged = wh.replace(fact, "silver", "_fact_sales_staged")
-    _check({"fact_sales": staged})
-    fact_out = wh.replace(
-        staged.withColumn("year_month", (F.col("date_sk") / 100).cast("int")),
-        "silver", "fact_sales", partition_by=["year_month"], range_by=["year_month", "product_sk"], sort_by=["product_sk"],
-    )
+    fact_out = publish_fact(wh, rows)
     stored["fact_sales"] = fact_out
     order = ["fact_main", "dim_country", "dim_customer", "dim_date", "dim_product", "fact_sales"]
     return _counts([("fact_main", main)] + [(n, stored[n]) for n in order[1:]])
 
 
+def publish_fact(wh: Warehouse, rows: DataFrame) -> DataFrame:
+    """Stores fact rows, numbers them, checks the keys, and writes the fact by month.
+
+    The rows are stored once; numbering reads that stable scan, the checks run on the
+    numbered rows, and only then is the partitioned fact written.
+    """
+    stored_rows = wh.replace(rows, "silver", "_fact_sales_rows")
+    keyed = facts.key_stored_rows(stored_rows)
+    _check({"fact_sales": keyed})
+    return wh.replace(
+        keyed.withColumn("year_month", (F.col("date_sk") / 100).cast("int")),
+        "silver", "fact_sales", partition_by=["year_month"], range_by=["year_month", "product_sk"], sort_by=["product_sk"],
+    )
+
+
 def build_gold_sales(wh: Warehouse, main: DataFrame, run_ts: Column, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Daily, monthly and country marts; returns (table_name, row_count, total_revenue)."""
     merch = marts.merchandise_lines(main, rules)

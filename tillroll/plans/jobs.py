@@ -106,16 +106,11 @@ def _fact(ctx: JobContext, null_safe: bool = False) -> tuple[dict[str, DataFrame
 
 def silver_fact_sales(spark: SparkSession, source: str) -> DataFrame:
     ctx = JobContext(spark, source, job="silver_fact_sales")
-    star, fact = _fact(ctx)
-    staged = ctx.warehouse.replace(fact, "silver", "_fact_sales_staged")
-    quality.assert_no_violations(
-        quality.constraint_violations({"fact_sales": staged}, [c for c in quality.STAR_CONSTRAINTS if c[0] == "fact_sales"])
-    )
-    stored = ctx.warehouse.replace(
-        staged.withColumn("year_month", (F.col("date_sk") / 100).cast("int")),
-        "silver", "fact_sales", partition_by=["year_month"], range_by=["year_month", "product_sk"], sort_by=["product_sk"],
+    star = _star(ctx)
+    rows = facts.sales_fact_rows(
+        star["fact_main"], star["dim_product"], star["dim_customer"], star["dim_country"], star["dim_date"], ctx.created_at
     )
-    return stored.select(*facts.FACT_COLUMNS)
+    return builds.publish_fact(ctx.warehouse, rows).select(*facts.FACT_COLUMNS)
 
 
 def silver_fact_sales_null_safe(spark: SparkSession, source: str) -> DataFrame:
@@ -126,11 +121,11 @@ def silver_fact_sales_null_safe(spark: SparkSession, source: str) -> DataFrame:
 
 def star_layout_write(spark: SparkSession, source: str) -> DataFrame:
     ctx = JobContext(spark, source, job="star_layout_write")
-    _, fact = _fact(ctx)
-    return ctx.warehouse.replace(
-        fact.withColumn("year_month", (F.col("date_sk") / 100).cast("int")),
-        "silver", "fact_sales", partition_by=["year_month"], range_by=["year_month", "product_sk"], sort_by=["product_sk"],
+    star = _star(ctx)
+    rows = facts.sales_fact_rows(
+        star["fact_main"], star["dim_product"], star["dim_customer"], star["dim_country"], star["dim_date"], ctx.created_at
     )
+    return builds.publish_fact(ctx.warehouse, rows)
 
 
 def star_sales_by_month_country(spark: SparkSession, source: str) -> DataFrame:
