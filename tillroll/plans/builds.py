@@ -52,7 +52,7 @@ def load_bronze(wh: Warehouse, lines: DataFrame, rules: Rules = DEFAULT_RULES) -
 
 def build_silver(wh: Warehouse, raw: DataFrame, run_ts: Column, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """fact_main, four dimensions and fact_sales; returns (table_name, row_count)."""
-    main = wh.replace(dedupe_lines(raw), "silver", "fact_main")
+    main = wh.replace(dedupe_lines(raw), "silver", "fact_main", sort_by=["invoice_date"])
     dims = {
         "dim_country": dimensions.dim_country(main),
         "dim_customer": dimensions.dim_customer(main),

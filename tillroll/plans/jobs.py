@@ -357,7 +357,7 @@ def schema_conform(spark: SparkSession, source: str) -> DataFrame:
 
 def incremental_fact_main_merge(spark: SparkSession, source: str) -> DataFrame:
     ctx = JobContext(spark, source, job="incremental_fact_main_merge")
-    ctx.warehouse.replace(ctx.main(), "silver", "fact_main")
+    ctx.warehouse.replace(ctx.main(), "silver", "fact_main", sort_by=["invoice_date"])
     batch = export_csv.loaded_rows(export_csv.parse_export_lines(ctx.table("export_csv_lines"), ctx.rules), ctx.rules)
     merged, _ = incremental.merge_fact_main(ctx.warehouse, batch)
     return merged.select(*MAIN_COLUMNS)
