@@ -201,3 +201,17 @@ def test_fact_rows_match_sql_apart_from_open_keys(spark, medium):
         stated = f"SELECT * EXCLUDE (sales_sk) FROM ({sql})"
         ok, why = rows_equal(fact.drop("sales_sk"), con, stated)
         assert ok, why
+
+
+def test_csv_files_on_disk_read_like_line_table(spark, raw, tmp_path):
+    folder = tmp_path / "exports" / "feed_000"
+    folder.mkdir(parents=True)
+    (folder / "golden.csv").write_text(GOLDEN_CSV + "\n\n", encoding="utf-8")
+    (folder / "golden_crlf.csv").write_text(GOLDEN_CSV.replace("\n", "\r\n") + "\r\n", encoding="utf-8")
+    lines = export_csv.read_export_files(spark, str(tmp_path / "exports"))
+    counts = {r.file_name: r.n for r in lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert counts == {"feed_000/golden.csv": 22, "feed_000/golden_crlf.csv": 21}
+    parsed = export_csv.parse_export_lines(lines)
+    assert parsed.where("reason IS NOT NULL").count() == 0
+    loaded = export_csv.loaded_rows(parsed)
+    assert sorted(map(tuple, loaded.collect()), key=str) == sorted(map(tuple, raw.unionAll(raw).collect()), key=str)
