@@ -94,15 +94,12 @@ def test_churn_model_beats_chance_on_held_out_customers(spark, medium):
 
 
 def test_lifetime_value_beats_mean_on_held_out_customers(spark, medium):
-    from pyspark.ml.evaluation import RegressionEvaluator
-
     from tillroll.operators import analytics, marts
 
     ctx = JobContext(spark, medium)
     scored, rmse = analytics.lifetime_value_model(marts.customer_lines(ctx.main()))
     assert rmse == rmse and rmse >= 0
     assert scored.where("predicted_spend < 0").count() == 0
-    del RegressionEvaluator
 
 
 def test_forecast_follows_last_year(spark, medium):

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import date_key
 from tillroll.functions.money import line_revenue
 from tillroll.functions.rules import is_valid_sale
 from tillroll.functions.text import key

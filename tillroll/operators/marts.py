@@ -7,15 +7,14 @@ a separate, much smaller aggregate so the main aggregate stays hash-based.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.config import DEFAULT_RULES, Rules
 from tillroll.functions.money import line_revenue, per_unit, percent_of
-from tillroll.functions.rules import invoice_class, is_cancellation, is_customer_line, is_merchandise, is_valid_sale
+from tillroll.functions.rules import invoice_class, is_customer_line, is_merchandise, is_valid_sale
 from tillroll.functions.text import key, smallest_spelling
-from tillroll.schemas import MONEY, WIDE_MONEY
+from tillroll.schemas import MONEY
 
 
 def merchandise_lines(main: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from tillroll.config import Rules
 from tillroll.functions.rules import is_customer_line, is_merchandise, is_valid_sale
-from tillroll.functions.text import key
 from tillroll.operators import analytics, dimensions, facts, marts, quality, reports
 from tillroll.operators.dedup import duplicate_groups
 from tillroll.plans import builds, incremental, refresh
 from tillroll.plans.context import JobContext
-from tillroll.schemas import MAIN_COLUMNS, RAW_COLUMNS
+from tillroll.schemas import MAIN_COLUMNS
 from tillroll.sources import export_csv
 
 # ---------------------------------------------------------------- line rules
