@@ -15,6 +15,9 @@ from tillroll.llm.staging import staged
 
 #: A text with more than this share of all rows is cut into portions of about this size.
 PORTION = 1 / 1000
+#: Characters that splitters have of a text. Of texts that begin alike, a hash decides, so
+#: the driver never gathers whole texts to choose splitters from.
+HEAD = 32
 
 
 def normalised(text: Column) -> Column:
@@ -40,10 +43,11 @@ def exact_groups(docs: DataFrame) -> DataFrame:
         rows.withColumn("hash", F.xxhash64("content"))
         .join(F.broadcast(large), "hash", "left")
         .withColumn("portion", F.coalesce(F.pmod(F.xxhash64("doc_id", F.monotonically_increasing_id()), portions), F.lit(0)))
-        .select("doc_id", "content", "portion", F.coalesce("chars", F.lit(0)).alias("chars"), F.col("count").isNotNull().alias("cut"))
-        .repartitionByRange("content", "portion")
+        .withColumn("head", F.substring("content", 1, HEAD))
+        .select("doc_id", "head", "hash", "portion", "content", F.coalesce("chars", F.lit(0)).alias("chars"), F.col("count").isNotNull().alias("cut"))
+        .repartitionByRange("head", "hash", "portion")
     )
-    best = Window.partitionBy("content", "portion").orderBy(F.desc("chars"), F.asc_nulls_last("doc_id"))
+    best = Window.partitionBy("head", "hash", "portion", "content").orderBy(F.desc("chars"), F.asc_nulls_last("doc_id"))
     equal = best.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     compared = dealt.select(
         "doc_id",
