@@ -236,9 +236,9 @@ def labelled_pages(n: int = 220, seed: int = 5) -> list[str]:
 
     def article() -> str:
         blocks = [f"<h1>{sentences(1)[:-1]}</h1>"]
-        for _ in range(rng.randint(1, 12)):
+        for _ in range(rng.choice([1, 2, 4, 8, 12])):
             shape = rng.choice(["<p>{}</p>"] * 6 + ["<p><b>{}<br>", "<h2>{}</h2>", "<ul><li>{}</li></ul>", "<blockquote>{}</blockquote>", "<pre>{}</pre>", "<div>{}</div>", "<table><tr><td>{}</td></tr></table>"])
-            text = sentences(rng.choice([1, 6]))
+            text = rng.choice([word(), sentences(1), sentences(6), sentences(6)])
             blocks.append(shape.format(text if rng.random() < 0.7 else text[:-1]))
             if rng.random() < 0.08:
                 blocks.append(other(rng.choice(["links", "prose", "form"])))
