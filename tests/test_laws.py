@@ -3,6 +3,7 @@ storage layout, refresh and incremental maintenance."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from collections import Counter
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import duck
 from tillroll.functions.text import key
+from tillroll.operators import analytics
 from tillroll.oracles import MAIN_CTE, MERCH_CTE, SALES_MONTHLY_SQL
 from tillroll.plans import jobs
 from tillroll.plans.context import JobContext
@@ -102,25 +104,32 @@ def test_lifetime_value_beats_mean_on_held_out_customers(spark, medium):
     assert scored.where("predicted_spend < 0").count() == 0
 
 
-def test_forecast_follows_last_year(spark, medium):
-    monthly = jobs.gold_sales_monthly(spark, medium)
-    hist = {(r.year, r.month): float(r.total_revenue) for r in monthly.where("year IS NOT NULL").collect()}
-    ts = sorted(y * 12 + m - 1 for y, m in hist)
-    last = ts[-1]
-    rev = {y * 12 + m - 1: v for (y, m), v in hist.items()}
-    y1 = sum(v for t, v in rev.items() if t > last - 12)
-    y0 = sum(v for t, v in rev.items() if last - 24 < t <= last - 12)
-    growth = y1 / y0 if y0 > 0 else 1.0
-    level = sum(rev[t] for t in ts if t > last - 3) / len([t for t in ts if t > last - 3])
-    for r in jobs.monthly_revenue_forecast(spark, medium).collect():
-        t = r.year * 12 + r.month - 1
-        expect = rev[t - 12] * growth if (t - 12) in rev else level
-        assert abs(float(r.forecast_revenue) - expect) <= 0.01, (r, expect)
+def _forecast(spark, revenues, last_day=None):
+    months = [(2010 + (m + 11) // 12, (m + 11) % 12 + 1, r) for m, r in enumerate(revenues)]
+    monthly = spark.createDataFrame(months, "year int, month int, total_revenue double")
+    found = analytics.revenue_forecast(monthly, 3, last_day).orderBy("year_month").collect()
+    return [(r.year_month, float(r.forecast_revenue)) for r in found]
+
+
+def test_forecast_of_flat_revenue_is_flat(spark):
+    flat = _forecast(spark, [100.0] * 13)
+    assert flat == [("2012-01", 100.0), ("2012-02", 100.0), ("2012-03", 100.0)]
+
+
+def test_forecast_passes_over_an_unfinished_month(spark):
+    found = _forecast(spark, [100.0] * 12 + [7.0], dt.date(2011, 12, 9))
+    assert found == [("2011-12", 100.0), ("2012-01", 100.0), ("2012-02", 100.0)]
+
+
+def test_forecast_grows_with_the_months_of_both_years(spark):
+    # December doubled, so last year's January to March are expected to double too
+    found = _forecast(spark, [100.0, 10.0, 20.0, 30.0, *[50.0] * 8, 200.0], dt.date(2011, 12, 31))
+    assert found == [("2012-01", 20.0), ("2012-02", 40.0), ("2012-03", 60.0)]
 
 
 def test_sorted_daily_mart_files_are_in_order(spark, small):
     stored = jobs.gold_sorted_write(spark, small)
-    path = JobContext(spark, small, job="gold_sales_daily").warehouse.path("gold", "fact_sales_daily")
+    path = JobContext(spark, small, job="gold_sales_daily").warehouse.folders("gold", "fact_sales_daily")[0]
     files = sorted(f for f in os.listdir(path) if f.endswith(".parquet"))
     rows = []
     for f in files:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import line_revenue
 from tillroll.functions.rules import is_valid_sale
 from tillroll.functions.text import key
-from tillroll.operators.keys import broadcast_if_small, with_dense_key
+from tillroll.operators.keys import broadcast_if_small, with_dense_key, with_stored_position
 from tillroll.schemas import MONEY, WIDE_MONEY
 
 FACT_COLUMNS = [
@@ -110,8 +110,8 @@ def sales_fact(
 
 
 def key_stored_rows(stored_rows: DataFrame) -> DataFrame:
-    """Numbers fact rows read back from storage; the scan is stable, so no checkpoint."""
-    return with_dense_key(stored_rows, None, "sales_sk", stored=True).select(*FACT_COLUMNS)
+    """Numbers fact rows read back from storage by their place in the stored files."""
+    return with_stored_position(stored_rows, "sales_sk").select(*FACT_COLUMNS)
 
 
 def sales_by_month_country(fact: DataFrame, dim_date: DataFrame, dim_country: DataFrame) -> DataFrame:

@@ -37,21 +37,16 @@ def with_dense_key(
     order: list[str | Column] | None,
     name: str,
     partitions: int | None = None,
-    stored: bool = False,
 ) -> DataFrame:
     """Adds ``name``: values 1..N, in ascending ``order`` (nulls first) when given.
 
-    ``stored`` says that ``df`` is a plain scan of a stored table, which already yields
-    the same partitions in the same order on every read, so an unordered numbering needs
-    no checkpoint.
-
     The input is computed once and checkpointed. With an order, the checkpointed rows
     are range-partitioned and sorted (the range sampling then reads the checkpoint, not
     the input's plan) and checkpointed again, so both passes below see the same
     partitions. Rows tied on ``order`` get consecutive keys in an arbitrary order.
     Without an order no shuffle is added at all.
     """
-    staged = df if (stored and not order) else _stable(df)
+    staged = _stable(df)
     if order:
         cols = [F.col(c) if isinstance(c, str) else c for c in order]
         staged = _stable(staged.repartitionByRange(partitions or _partitions(df), *cols).sortWithinPartitions(*cols))
@@ -67,26 +62,40 @@ def with_dense_key(
     )
 
 
+def with_stored_position(stored: DataFrame, name: str) -> DataFrame:
+    """Adds ``name``: 1..N by file path and place in the file, for a plain scan of stored files.
+
+    The number doesn't depend on how a scan splits the files. The broadcast table has one
+    row per file.
+    """
+    placed = stored.select("*", F.col("_metadata.file_path").alias("_kf"), F.col("_metadata.row_index").alias("_kr"))
+    sizes = placed.groupBy("_kf").agg(F.count(F.lit(1)).alias("_kn"))
+    before = Window.orderBy("_kf").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_kf", F.coalesce(F.sum("_kn").over(before), F.lit(0)).alias("_ko"))
+    return (
+        placed.join(F.broadcast(offsets), "_kf")
+        .withColumn(name, (F.col("_ko") + F.col("_kr") + 1).cast("bigint"))
+        .drop("_kf", "_kr", "_ko")
+    )
+
+
 def with_count_below(df: DataFrame, col: str | Column, name: str, partitions: int | None = None) -> DataFrame:
     """Adds ``name``: the number of rows whose ``col`` is strictly smaller (nulls excluded).
 
-    Range partitioning sends equal values to the same partition, so a per-partition
-    ``rank() - 1`` plus the sizes of all lower partitions counts every smaller row. The
-    range-partitioned rows are checkpointed first so that the sizes and the ranks come
-    from the same partitions.
+    Rows are counted per distinct value first, so a value that most rows share is one row
+    of the running total. The counted values are range-partitioned and checkpointed, so
+    the totals and the sizes of lower partitions come from the same partitions.
     """
     n = partitions or _partitions(df)
     c = F.col(col) if isinstance(col, str) else col
-    values = _stable(df.where(c.isNotNull()).withColumn("_kv", c))
-    ranged = _stable(values.repartitionByRange(n, "_kv"))
-    ranged = ranged.withColumn("_kp", F.spark_partition_id())
-    sizes = ranged.groupBy("_kp").agg(F.count(F.lit(1)).alias("_kn"))
-    numbered = ranged.withColumn("_kr", F.rank().over(Window.partitionBy("_kp").orderBy("_kv")) - 1)
-    return (
-        numbered.join(F.broadcast(_offsets(sizes)), "_kp")
-        .withColumn(name, (F.col("_ko") + F.col("_kr")).cast("bigint"))
-        .drop("_kp", "_kr", "_ko", "_kv")
-    )
+    rows = df.where(c.isNotNull()).withColumn("_kv", c)
+    counts = _stable(rows.groupBy("_kv").agg(F.count(F.lit(1)).alias("_kc")).repartitionByRange(n, "_kv"))
+    counts = counts.withColumn("_kp", F.spark_partition_id())
+    sizes = counts.groupBy("_kp").agg(F.sum("_kc").alias("_kn"))
+    before = Window.partitionBy("_kp").orderBy("_kv").rowsBetween(Window.unboundedPreceding, -1)
+    below = counts.withColumn("_kr", F.coalesce(F.sum("_kc").over(before), F.lit(0))).join(F.broadcast(_offsets(sizes)), "_kp")
+    below = below.select("_kv", (F.col("_ko") + F.col("_kr")).cast("bigint").alias(name))
+    return rows.join(below, "_kv").drop("_kv")
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:

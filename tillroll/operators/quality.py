@@ -138,27 +138,35 @@ STAR_CONSTRAINTS = [
 ]
 
 
-def _violations(df: DataFrame, column: str, rule: str) -> DataFrame:
+def _nulls(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Nulls of several columns, counted in one pass: (column_name, violations)."""
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).cast("bigint").alias(c) for c in columns])
+    return counts.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("violations")) for c in columns])).alias("v")
+    ).select("v.*")
+
+
+def _repeats(df: DataFrame, column: str) -> DataFrame:
+    """Values that more than one row has, counted: (column_name, violations)."""
     c = F.col(column)
-    if rule == "not_null":
-        return df.agg(F.count_if(c.isNull()).cast("bigint").alias("violations"))
     k = key(c) if dict(df.dtypes)[column] == "string" else c
     repeated = df.where(c.isNotNull()).groupBy(k.alias("_k")).count().where(F.col("count") > 1)
-    return repeated.agg(F.count(F.lit(1)).alias("violations"))
+    return repeated.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(column).alias("column_name"), "violations")
 
 
 def constraint_violations(
     tables: dict[str, DataFrame], checks: list[tuple[str, str, str]] | None = None
 ) -> DataFrame:
     """One row per (table, column, rule) with the number of violations; all zero when clean."""
-    rows = [
-        _violations(tables[t], c, r).select(
-            F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.lit(r).alias("rule"), "violations"
-        )
-        for t, c, r in (checks or STAR_CONSTRAINTS)
-        if t in tables
-    ]
-    return reduce(DataFrame.unionByName, rows)
+    rules = [rule for rule in checks or STAR_CONSTRAINTS if rule[0] in tables]
+    found = []
+    for table in dict.fromkeys(t for t, _, _ in rules):
+        needed = [c for t, c, r in rules if (t, r) == (table, "not_null")]
+        unique = [c for t, c, r in rules if (t, r) == (table, "unique")]
+        counted = [("not_null", _nulls(tables[table], needed))] if needed else []
+        counted += [("unique", _repeats(tables[table], c)) for c in unique]
+        found += [v.select(F.lit(table).alias("table_name"), "column_name", F.lit(r).alias("rule"), "violations") for r, v in counted]
+    return reduce(DataFrame.unionByName, found)
 
 
 def assert_no_violations(violations: DataFrame) -> None:

@@ -59,7 +59,9 @@ def segment_monthly_revenue(merch: DataFrame, segments: DataFrame) -> DataFrame:
     """Monthly merchandise revenue split into WholeSale, Retail, Guest and Unclassified."""
     seg = segments.select(key("customer_id").alias("_ku"), "customer_type")
     lines = merch.withColumn("_ku", key("customer_id"))
-    j = lines.join(seg, "_ku", "left")
+    # guest lines have no customer to look up, and their null key would be one large group
+    known = lines.where("_ku is not null").join(seg, "_ku", "left")
+    j = known.unionByName(lines.where("_ku is null"), allowMissingColumns=True)
     segment = (
         F.when(F.col("customer_id").isNull(), "Guest")
         .when(F.col("customer_type").isNull(), "Unclassified")

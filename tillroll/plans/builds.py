@@ -7,6 +7,7 @@ overwrites a table that the same step reads.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,11 @@ def _check(tables: dict[str, DataFrame]) -> None:
     quality.assert_no_violations(quality.constraint_violations(tables, [c for c in quality.STAR_CONSTRAINTS if c[0] in tables]))
 
 
+def checked(name: str) -> Callable[[DataFrame], None]:
+    """A check of a table's constraints on its stored rows, before they are published."""
+    return lambda stored: _check({name: stored})
+
+
 def load_bronze(wh: Warehouse, lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Parses export lines, quarantines bad ones and replaces the raw table.
 
@@ -59,9 +65,7 @@ def build_silver(wh: Warehouse, raw: DataFrame, run_ts: Column, rules: Rules = D
         "dim_date": dimensions.dim_date(main, rules),
         "dim_product": dimensions.dim_product(main),
     }
-    staged_dims = {name: wh.replace(df, "silver", f"_{name}_staged") for name, df in dims.items()}
-    _check(staged_dims)
-    stored = {name: wh.replace(df, "silver", name) for name, df in staged_dims.items()}
+    stored = {name: wh.replace(df, "silver", name, check=checked(name)) for name, df in dims.items()}
     rows = facts.sales_fact_rows(
         main, stored["dim_product"], stored["dim_customer"], stored["dim_country"], stored["dim_date"],
         run_ts, null_safe_product=rules.null_safe_product_join,
@@ -75,15 +79,15 @@ def build_silver(wh: Warehouse, raw: DataFrame, run_ts: Column, rules: Rules = D
 def publish_fact(wh: Warehouse, rows: DataFrame) -> DataFrame:
     """Stores fact rows, numbers them, checks the keys, and writes the fact by month.
 
-    The rows are stored once; numbering reads that stable scan, the checks run on the
-    numbered rows, and only then is the partitioned fact written.
+    The rows are stored once and numbered by their place in the stored files. The checks
+    run on the stored numbered rows, which are then published as they are.
     """
     stored_rows = wh.replace(rows, "silver", "_fact_sales_rows")
     keyed = facts.key_stored_rows(stored_rows)
-    _check({"fact_sales": keyed})
     return wh.replace(
         keyed.withColumn("year_month", (F.col("date_sk") / 100).cast("int")),
         "silver", "fact_sales", partition_by=["year_month"], range_by=["year_month", "product_sk"], sort_by=["product_sk"],
+        check=checked("fact_sales"),
     )
 
 
@@ -106,9 +110,7 @@ def build_gold_sales(wh: Warehouse, main: DataFrame, run_ts: Column, rules: Rule
 
 def build_gold_customer(wh: Warehouse, main: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """fact_customer; returns (customer_type, customers, total_spend, total_quantity)."""
-    staged = wh.replace(marts.customer_mart(main, rules), "gold", "_fact_customer_staged")
-    _check({"fact_customer": staged})
-    mart = wh.replace(staged, "gold", "fact_customer")
+    mart = wh.replace(marts.customer_mart(main, rules), "gold", "fact_customer", check=checked("fact_customer"))
     return mart.groupBy("customer_type").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("total_spend").cast(WIDE_MONEY).alias("total_spend"),

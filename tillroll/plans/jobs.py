@@ -181,13 +181,8 @@ def gold_sales_country(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _customer_mart(ctx: JobContext) -> DataFrame:
-    staged = ctx.warehouse.replace(
-        marts.customer_mart(ctx.main(where=is_customer_line()), ctx.rules), "gold", "_fact_customer_staged"
-    )
-    quality.assert_no_violations(
-        quality.constraint_violations({"fact_customer": staged}, [c for c in quality.STAR_CONSTRAINTS if c[0] == "fact_customer"])
-    )
-    return ctx.warehouse.replace(staged, "gold", "fact_customer")
+    mart = marts.customer_mart(ctx.main(where=is_customer_line()), ctx.rules)
+    return ctx.warehouse.replace(mart, "gold", "fact_customer", check=builds.checked("fact_customer"))
 
 
 def gold_customer(spark: SparkSession, source: str) -> DataFrame:
@@ -422,7 +417,10 @@ def constraint_violations(spark: SparkSession, source: str) -> DataFrame:
 def data_quality_inspection(spark: SparkSession, source: str) -> DataFrame:
     ctx = JobContext(spark, source, job="data_quality_inspection")
     main = ctx.warehouse.replace(ctx.main(), "silver", "fact_main")
-    return quality.inspect(ctx.raw(), main).figures
+    found = quality.inspect(ctx.raw(), main)
+    for name in ("profile", "raw_preview", "guest_preview", "cancellation_preview", "adjustment_preview"):
+        ctx.warehouse.replace(getattr(found, name), "quality", name)
+    return ctx.warehouse.replace(found.figures, "quality", "figures")
 
 
 def table_preview(spark: SparkSession, source: str) -> DataFrame:
@@ -491,8 +489,8 @@ def customer_lifetime_value_model(spark: SparkSession, source: str) -> DataFrame
 
 
 def monthly_revenue_forecast(spark: SparkSession, source: str) -> DataFrame:
-    monthly = gold_sales_monthly(spark, source)
-    return analytics.revenue_forecast(monthly, horizon=6)
+    last_day = JobContext(spark, source).raw().agg(F.to_date(F.max("invoice_date"))).first()[0]
+    return analytics.revenue_forecast(gold_sales_monthly(spark, source), horizon=6, last_day=last_day)
 
 
 __all__ = [n for n in dir() if not n.startswith("_")]

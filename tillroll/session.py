@@ -22,6 +22,9 @@ def shared_root(spark: SparkSession) -> str:
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
+    app = spark.sparkContext.applicationId
+    if app in _LOCAL_ROOTS:
+        return _LOCAL_ROOTS[app]
     jsc = spark.sparkContext._jsc.sc()
     current = jsc.getCheckpointDir()
     if current.isDefined():
@@ -29,10 +32,8 @@ def shared_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    app = spark.sparkContext.applicationId
-    if app not in _LOCAL_ROOTS:
-        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="tillroll-")
-        spark.sparkContext.setCheckpointDir(_LOCAL_ROOTS[app] + "/checkpoints")
+    _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="tillroll-")
+    spark.sparkContext.setCheckpointDir(_LOCAL_ROOTS[app] + "/checkpoints")
     return _LOCAL_ROOTS[app]
 
 

@@ -1,12 +1,15 @@
 """Layer tables (bronze, silver, gold) stored as parquet under one warehouse folder.
 
-Every write replaces the table's contents, so a rerun gives the same table, and the
-next stage reads the stored table rather than recomputing its input. Tables are also
-registered in the session catalog as ``layer.name``.
+Every write makes a new version in folders of its own and then commits it by one small
+file that lists the version's folders. A write that fails leaves the table as it was, and
+results that were read from an earlier version stay readable. Old versions are kept until
+somebody deletes them. Tables are also views in the session catalog, ``layer.name``.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,20 +18,6 @@ from pyspark.sql import functions as F
 from tillroll.schemas import RAW_SCHEMA
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads an input that arrives in fewer partitions than there are cores.
-
-    Large inputs already scan as many splits and pass through unchanged; a small file
-    with few row groups would otherwise leave most cores idle in its first stage.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Hashing the row spreads it without the sort a round-robin shuffle needs to be
-        # repeatable.
-        return df.repartition(cores, F.xxhash64(*df.columns))
-    return df
-
-
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table ``name`` stored as ``folder/name.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -36,13 +25,13 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Typed raw invoice lines, conformed to the declared raw schema."""
-    df = spread(read_input(spark, folder, "invoice_lines"))
+    df = read_input(spark, folder, "invoice_lines")
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
 
 
 @dataclass
 class Warehouse:
-    """A folder holding one parquet folder per layer table."""
+    """A folder holding one folder per layer table."""
 
     spark: SparkSession
     root: str
@@ -63,8 +52,11 @@ class Warehouse:
         sort_by: list[str] | None = None,
         range_by: list[str] | None = None,
         one_file: bool = False,
+        check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
-        """Overwrites ``layer.name`` with ``df`` and returns the stored table.
+        """Replaces ``layer.name`` by ``df`` and returns the stored table.
+
+        ``check`` gets the stored rows before they are committed and raises to refuse them.
 
         ``range_by`` range-partitions the rows so files hold disjoint ascending ranges;
         ``sort_by`` orders rows within each file; ``partition_by`` writes one folder per
@@ -80,26 +72,59 @@ class Warehouse:
             out = out.repartitionByRange(*[F.col(c).asc_nulls_first() for c in range_by])
         if sort_by:
             out = out.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in sort_by])
-        writer = out.write.mode("overwrite").format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        path = self.path(layer, name)
-        writer.save(path)
-        self._register(layer, name, path, bool(partition_by))
+        folder = f"{self.path(layer, name)}/data-{uuid.uuid4().hex}"
+        writer = out.write.partitionBy(*partition_by) if partition_by else out.write
+        writer.parquet(folder)
+        if check:
+            check(self.spark.read.parquet(folder))
+        self._commit(layer, name, self._version(layer, name)[0], [folder])
         return self.read(layer, name)
 
-    def _register(self, layer: str, name: str, path: str, partitioned: bool) -> None:
-        table = f"{layer}.{name}"
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.catalog.createTable(table, path=path, source="parquet")
-        if partitioned:
-            self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    def append(self, df: DataFrame, layer: str, name: str) -> int:
+        """Adds rows to ``layer.name`` as one commit and returns their number.
+
+        It fails, and changes nothing, if another writer commits to the table meanwhile.
+        """
+        version, folders = self._version(layer, name)
+        folder = f"{self.path(layer, name)}/data-{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        added = self.spark.read.schema(df.schema).parquet(folder).count()
+        if added:
+            self._commit(layer, name, version, [*folders, folder])
+        return added
+
+    def _files(self, path: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _version(self, layer: str, name: str) -> tuple[int, list[str]]:
+        """The newest committed version and its folders; 0 and none before the first."""
+        fs, commits = self._files(f"{self.path(layer, name)}/versions")
+        numbers = [int(f.getPath().getName()) for f in fs.listStatus(commits) if f.getPath().getName().isdigit()] if fs.exists(commits) else []
+        if not numbers:
+            return 0, []
+        listed = self.spark.read.text(f"{commits}/{max(numbers):010d}").orderBy("value").collect()
+        return max(numbers), [f"{self.path(layer, name)}/{row[0]}" for row in listed]
+
+    def _commit(self, layer: str, name: str, after: int, folders: list[str]) -> None:
+        """Makes ``folders`` the version that follows ``after``, by one rename."""
+        fs, target = self._files(f"{self.path(layer, name)}/versions/{after + 1:010d}")
+        _, written = self._files(f"{self.path(layer, name)}/versions/new-{uuid.uuid4().hex}")
+        stream = fs.create(written)
+        stream.write("\n".join(f.rpartition("/")[2] for f in folders).encode())
+        stream.close()
+        if fs.exists(target) or not fs.rename(written, target):
+            raise RuntimeError(f"another writer has changed {layer}.{name}; nothing was committed")
+        rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{folder}`" for folder in folders)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS {rows}")
+
+    def folders(self, layer: str, name: str) -> list[str]:
+        """The folders that hold the table's rows."""
+        return self._version(layer, name)[1]
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        """The table's newest committed version; later commits don't change the result."""
+        return self.spark.read.parquet(*self.folders(layer, name))
 
     def exists(self, layer: str, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(layer, name) + "/_SUCCESS")
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+        return bool(self._version(layer, name)[0])
