@@ -22,13 +22,15 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.llm.staging import bound_batches
+
 #: How byte-level vocabularies split text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: A space that stands inside or at the end of a run of white space.
 _INNER_SPACE = regex.compile(r"\s (?:\s|$)", regex.V0)
 
 #: Encoded pieces that one Python worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -188,6 +190,8 @@ def encode(text: Column, path: str | None = None) -> Column:
     ``path`` names a byte-level BPE file that every executor can read.
     """
 
+    bound_batches()
+
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _text_encoder(path or tokenizer_file())
@@ -206,6 +210,8 @@ def decode(ids: Column, path: str | None = None) -> Column:
     Null ids give a null text. An id outside the vocabulary is an error.
     """
 
+    bound_batches()
+
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = _vocabulary(path or tokenizer_file()).bytes.__getitem__

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.staging import bound_batches
+
 #: Most labelled texts of one language, and words of one text, that a model is fitted on.
 TEXTS_PER_LANGUAGE, WORDS_PER_TEXT = 150, 150
 #: Most languages a model tells apart: the most frequent ones.
@@ -284,12 +286,15 @@ def identify(text: Column, model: LanguageModel, df: DataFrame) -> Column:
     A text that is null or has no letter gets ``und`` and 0. ``switches`` counts the
     places where the most likely language changes from one word to the next.
     """
+    bound_batches()
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang_pred:string,score:double,switches:long>")
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            names, scores, switches = shared.value.identify(batch.to_pylist())
+            # few texts at a time, so a batch isn't in memory twice
+            parts = [shared.value.identify(batch[i : i + 500].to_pylist()) for i in range(0, len(batch), 500)]
+            names, scores, switches = ([x for part in parts for x in part[i]] for i in range(3))
             yield pa.StructArray.from_arrays(
                 [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(switches, pa.int64())],
                 ["lang_pred", "score", "switches"],

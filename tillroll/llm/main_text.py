@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.llm.staging import bound_batches
+
 #: Elements within a line of text; all others begin and end blocks.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -269,6 +271,8 @@ def main_text(page: Column, model: ContentModel | None = None) -> Column:
     """
     model = model or default_model()
 
+    bound_batches()
+
     @F.arrow_udf("string")
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.bpe import TextEncoder, merging_encoder, tokenizer_file
-from tillroll.llm.staging import staged
+from tillroll.llm.staging import bound_batches, staged
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, open boolean"
 _COLUMNS = [part.split()[0] for part in SCHEMA.split(", ")]
@@ -133,6 +133,7 @@ def pack(
         windows.merge()
         return windows.take()
 
+    bound_batches()
     packed = staged(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(first, SCHEMA), "packing")
     group = F.shiftright("sequence_id", 33 + MERGED_TOGETHER.bit_length() - 1)
     merged = packed.where("open").groupBy(group.alias("g")).applyInPandas(last, SCHEMA)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.staging import staged
+from tillroll.llm.staging import bound_batches, staged
 
 #: About this many fingerprints are in a tile.
 TILE = 2048
@@ -49,6 +49,8 @@ def simhash(text: str | None, shingle: int = 3, seed: int = 42) -> int:
 def fingerprint(text: Column, shingle: int = 3) -> Column:
     """The SimHash of a whole text as ``long`` (its 64 bits, signed)."""
 
+    bound_batches()
+
     @F.arrow_udf("long")
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

@@ -4,11 +4,27 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import ensure_checkpoint_dir
 
 
+#: Bytes of rows that a Python worker gets at a time.
+BATCH_BYTES = "8m"
+
+
+def bound_batches() -> None:
+    """Bounds the rows sent to Python at a time by BATCH_BYTES, for the active session.
+
+    Texts differ much in length, so a number of rows alone doesn't bound memory. A limit
+    that the application was started with stays.
+    """
+    spark = SparkSession.active()
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if not spark.sparkContext.getConf().contains(name):
+        spark.conf.set(name, BATCH_BYTES)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` as Parquet under the checkpoint folder and reads it back.
 

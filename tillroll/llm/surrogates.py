@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.staging import staged
+from tillroll.llm.staging import bound_batches, staged
 from tillroll.operators.keys import broadcast_if_small
 
 #: Common given names by script and gender; surnames are built from syllables.
@@ -168,7 +168,7 @@ def _written_like(original: str, kind: str, value: str) -> str:
     return value.upper() if kind == "email" and original.isupper() else value
 
 
-@lru_cache(maxsize=100_000)
+@lru_cache(maxsize=10_000)
 def _first_surrogate(key: str, kind: str, value: str) -> str:
     return surrogate(key, kind, value)
 
@@ -220,6 +220,8 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     other columns and rows stay; only a column named ``surrogates`` is replaced.
     """
 
+    bound_batches()
+
     @F.arrow_udf(_ENTITIES)
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())]))
@@ -236,11 +238,15 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     @F.arrow_udf("struct<text:string,surrogates:array<struct<start:int,end:int,kind:string>>>")
     def replace(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
-        for texts, others in batches:
+        def some(texts: pa.Array, others: pa.Array) -> pa.Array:
             attempts = [{(x["kind"], x["value"]): x["attempt"] for x in a or []} for a in others.to_pylist()]
             new = [replace_entities(text.as_py(), key, a) for text, a in zip(texts, attempts)]
             spans = [[{"start": e.start, "end": e.end, "kind": e.kind} for e in s] for _, s in new]
-            yield pa.StructArray.from_arrays([pa.array([t for t, _ in new], pa.string()), pa.array(spans, kind)], ["text", "surrogates"])
+            return pa.StructArray.from_arrays([pa.array([t for t, _ in new], pa.string()), pa.array(spans, kind)], ["text", "surrogates"])
+
+        for texts, others in batches:
+            # few texts at a time, so a batch isn't in memory twice
+            yield pa.concat_arrays([some(texts[i : i + 500], others[i : i + 500]) for i in range(0, max(1, len(texts)), 500)])
 
     # renamed, as the documents may have columns of these names
     again = again.select(F.col("text_key").alias("_text_key"), F.col("again").alias("_again"))
