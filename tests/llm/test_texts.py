@@ -126,3 +126,11 @@ def test_chat_windows(spark, most, history):
         wanted[conv].append((role or "", text or ""))
     assert new == wanted
     assert loss == {c: [t for role, t in turns if role == "assistant"] for c, turns in wanted.items()}
+
+
+def test_numbers_are_found_from_where_they_may_begin():
+    # made up for the test: random digits and punctuation
+    draw = random.Random(5)
+    for _ in range(3000):
+        text = "".join(draw.choice("+()-. 0123456789012x\n") for _ in range(60))
+        assert [m.span() for m in surrogates._numbers(text)] == [m.span() for m in surrogates._NUMBER.finditer(text)]

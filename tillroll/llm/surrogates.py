@@ -48,11 +48,15 @@ _NUMBER = re.compile(
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     r"|(?P<card>(?<!\w)(?:\d{13,19}|\d{4}([ -])\d{4}\5\d{4}\5\d{4})(?!\w))"
 )
+#: Where a number may begin: trying the patterns above only there is several times faster.
+_NUMBER_START = re.compile(r"[+(\d](?<!\w.)(?=[\d .()-]{5})")
 _LOCAL, _DOMAIN = re.compile(r"[\w.+-]*[\w+-]$"), re.compile(r"[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
 _SECRET = re.compile(
     r"(?i:\b(?:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key))[\"']?\s*[:=]\s*[\"']?(?P<value>[^\s\"',;]{8,})"
     r"|\b(?P<known>AKIA[0-9A-Z]{16}|gh[opsu]_\w{36})\b"
 )
+#: Every secret that is found has one of these in it or before it.
+_SECRET_HINTS = ("token", "secret", "passw", "key", "akia", "gho_", "ghp_", "ghs_", "ghu_")
 
 
 class Entity(NamedTuple):
@@ -70,6 +74,15 @@ def _luhn(digits: str) -> int:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10
 
 
+def _numbers(text: str) -> Iterator[re.Match]:
+    """What ``_NUMBER.finditer`` finds."""
+    end = 0
+    for start in _NUMBER_START.finditer(text):
+        if start.start() >= end and (found := _NUMBER.match(text, start.start())):
+            end = found.end()
+            yield found
+
+
 def find_entities(text: str | None) -> list[Entity]:
     """E-mail and IPv4 addresses, phone, card and social security numbers, secrets and names.
 
@@ -83,10 +96,11 @@ def find_entities(text: str | None) -> list[Entity]:
         if local and domain:
             found.append(Entity(local.start(), domain.end(), "email", text[local.start() : domain.end()].lower()))
         at = text.find("@", at + 1)
-    for m in _SECRET.finditer(text):
+    lower = text.lower()
+    for m in _SECRET.finditer(text) if any(hint in lower for hint in _SECRET_HINTS) else ():
         group = "value" if m["value"] else "known"
         found.append(Entity(*m.span(group), "secret", m[group]))
-    for m in _NUMBER.finditer(text):
+    for m in _numbers(text):
         kind, digits = m.lastgroup, re.sub(r"\D", "", m[0])
         fits = {
             "card": len(set(digits)) > 1 and not _luhn(digits),
