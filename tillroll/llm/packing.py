@@ -24,6 +24,8 @@ SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 _COLUMNS = [part.split()[0] for part in SCHEMA.split(", ")]
 #: Partly filled sequences that are merged by one task: one for each partition before.
 MERGED_TOGETHER = 1024
+#: Pieces that a task holds before it hands them on; each has one sequence's ids at most.
+HELD = 500
 _MERGED = 1 << 62
 
 
@@ -121,10 +123,10 @@ def pack(
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = encoder(text.as_py()) + end
                 windows.add(doc, ids, len(ids) // 4)
-                if len(windows.done) >= 5000:
-                    yield _batch(windows.take())
+                if len(windows.done) >= HELD:
+                    yield from _batches(windows)
         windows.merge()
-        yield _batch(windows.take())
+        yield from _batches(windows)
 
     def last(key: tuple, rest: pd.DataFrame) -> pd.DataFrame:
         windows = _Windows(size, 1, lambda n: _MERGED | int(key[0]) << 31 | n)
@@ -140,6 +142,10 @@ def pack(
     return packed.where("not open").unionByName(merged).drop("open")
 
 
-def _batch(rows: pd.DataFrame) -> pa.RecordBatch:
+def _batches(windows: _Windows) -> Iterator[pa.RecordBatch]:
+    """The finished pieces; one very long document may give many batches."""
+    rows, windows.done = windows.done, []
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.bool_()]
-    return pa.RecordBatch.from_pandas(rows, pa.schema(zip(_COLUMNS, kinds)), preserve_index=False)
+    for begin in range(0, len(rows), HELD):
+        columns = zip(kinds, zip(*rows[begin : begin + HELD]))
+        yield pa.RecordBatch.from_arrays([pa.array(values, kind) for kind, values in columns], _COLUMNS)

@@ -10,7 +10,7 @@ from tillroll.session import ensure_checkpoint_dir
 
 
 #: Bytes of rows that a Python worker gets at a time.
-BATCH_BYTES = "8m"
+BATCH_BYTES = "2m"
 
 
 def bound_batches() -> None:
