@@ -6,7 +6,7 @@ null equal to a null. Plain ``dropDuplicates`` would keep case variants apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_amount
@@ -14,7 +14,8 @@ from tillroll.functions.text import key
 from tillroll.schemas import MAIN_COLUMNS, RAW_COLUMNS, TEXT_COLUMNS
 
 
-def _group_keys(df: DataFrame) -> list:
+def group_keys() -> list[Column]:
+    """What repeated lines have in common, each column under its name after ``_k_``."""
     return [
         (key(c) if c in TEXT_COLUMNS else F.col(c)).alias(f"_k_{c}")
         for c in RAW_COLUMNS
@@ -29,7 +30,7 @@ def dedupe_lines(raw: DataFrame) -> DataFrame:
     keys; duplicates are already combined map-side before it.
     """
     texts = F.struct(*[F.col(c) for c in TEXT_COLUMNS])
-    kept = raw.groupBy(*_group_keys(raw)).agg(F.min(texts).alias("_m"))
+    kept = raw.groupBy(*group_keys()).agg(F.min(texts).alias("_m"))
     out = kept.select(
         *[F.col(f"_m.{c}" if c in TEXT_COLUMNS else f"_k_{c}").alias(c) for c in RAW_COLUMNS]
     )
@@ -42,7 +43,7 @@ def duplicate_groups(lines: DataFrame) -> DataFrame:
     Codes and descriptions are shown lower-cased and trimmed; the other text columns
     show the group's smallest spelling.
     """
-    g = lines.groupBy(*_group_keys(lines)).agg(
+    g = lines.groupBy(*group_keys()).agg(
         F.count(F.lit(1)).alias("duplicated_rows"),
         F.min("invoice_no").alias("invoice_no"),
         F.min("customer_id").alias("customer_id"),

@@ -456,7 +456,33 @@ SELECT coalesce(least(d.id, m.id), d.id, m.id) AS customer_id, d.sk AS dim_custo
   m.sk IS NOT NULL AS in_mart
 FROM d FULL JOIN m ON d.k = m.k"""
 
+CANCELLATION_MATCHES_SQL = _with(MAIN_CTE, VALID_CTE) + f"""
+, c AS (
+  SELECT row_number() OVER () AS id, {_k('invoice_no')} AS invoice_no, {_k('stock_code')} AS stock_code,
+    {_k('customer_id')} AS customer_id, invoice_date, quantity
+  FROM main WHERE lower(substr(invoice_no, 1, 1)) = 'c' AND quantity < 0),
+s AS (
+  SELECT {_k('invoice_no')} AS i, {_k('stock_code')} AS p, {_k('customer_id')} AS u, invoice_date AS d, quantity AS q FROM valid),
+j AS (
+  SELECT c.*, s.*, row_number() OVER (PARTITION BY id ORDER BY d DESC NULLS LAST, i, q DESC) AS nth
+  FROM c LEFT JOIN s ON u = customer_id AND p = stock_code AND d <= invoice_date AND q >= -quantity)
+SELECT invoice_no, stock_code, customer_id, invoice_date, quantity, i AS sale_invoice_no, d AS sale_date,
+  q AS sale_quantity, date_diff('day', CAST(d AS DATE), CAST(invoice_date AS DATE)) AS days_to_cancel
+FROM j WHERE nth = 1"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _with(MAIN_CTE, MERCH_CTE) + f"""
+, l AS (SELECT {_k('invoice_no')} AS o, {_k('stock_code')} AS p, stock_code FROM merch WHERE quantity > 0 AND unit_price > 0),
+n AS (SELECT count(DISTINCT o) AS orders FROM l),
+k AS (SELECT p, min(stock_code) AS code, count(DISTINCT o) AS bought FROM l GROUP BY p),
+b AS (SELECT DISTINCT o, p FROM l),
+t AS (SELECT x.p AS a, y.p AS b, count(*) AS together FROM b x JOIN b y ON x.o = y.o AND x.p <> y.p GROUP BY 1, 2)
+SELECT ka.code AS stock_code, kb.code AS other_code, together AS orders_together, together / ka.bought AS confidence,
+  (together / ka.bought) / (kb.bought / orders) AS lift
+FROM t JOIN k ka ON ka.p = t.a JOIN k kb ON kb.p = t.b, n WHERE together * 100 >= orders"""
+
 ORACLE_SQL: dict[str, str] = {
+    "cancellation_matches": CANCELLATION_MATCHES_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "silver_fact_main": DEDUPED_LINES_SQL,
     "table_full_refresh": DEDUPED_LINES_SQL,
     "valid_sale_lines": VALID_SALE_LINES_SQL,

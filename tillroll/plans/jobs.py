@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.config import Rules
 from tillroll.functions.rules import is_customer_line, is_merchandise, is_valid_sale
-from tillroll.operators import analytics, dimensions, facts, marts, quality, reports
+from tillroll.operators import analytics, deliveries, dimensions, facts, marts, purchases, quality, reports
 from tillroll.operators.dedup import duplicate_groups
 from tillroll.plans import builds, incremental, refresh
 from tillroll.plans.context import JobContext
@@ -281,6 +281,37 @@ def country_month_growth(spark: SparkSession, source: str) -> DataFrame:
     return reports.country_month_growth(_merch(JobContext(spark, source, job="country_month_growth")))
 
 
+def cancellation_matches(spark: SparkSession, source: str) -> DataFrame:
+    """Every cancelled line with the purchase that it most likely reverses."""
+    ctx = JobContext(spark, source, job="cancellation_matches")
+    return purchases.cancellation_matches(ctx.warehouse.replace(ctx.main(), "silver", "fact_main"))
+
+
+def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
+    """Pairs of products that at least one order in a hundred has together."""
+    ctx = JobContext(spark, source, job="products_bought_together")
+    lines = ctx.main(where=is_merchandise(ctx.rules) & is_valid_sale())
+    return purchases.bought_together(ctx.warehouse.replace(lines, "silver", "merchandise_sales"))
+
+
+def _parsed_export(ctx: JobContext) -> DataFrame:
+    parsed = export_csv.parse_export_lines(ctx.table("export_csv_lines"), ctx.rules)
+    return ctx.warehouse.replace(parsed, "bronze", "parsed_export_lines")
+
+
+def invoice_lateness(spark: SparkSession, source: str) -> DataFrame:
+    """How many days after its date each invoice arrived."""
+    ctx = JobContext(spark, source, job="invoice_lateness")
+    return deliveries.invoice_lateness(_parsed_export(ctx), ctx.table("export_deliveries"))
+
+
+def revenue_restatement(spark: SparkSession, source: str) -> DataFrame:
+    """How each month's merchandise revenue grew as later export files arrived."""
+    ctx = JobContext(spark, source, job="revenue_restatement")
+    loaded = export_csv.loaded_lines(_parsed_export(ctx), ctx.rules)
+    return deliveries.revenue_restatement(loaded, ctx.table("export_deliveries"), ctx.rules)
+
+
 # ---------------------------------------------------------------- layer builds
 
 
