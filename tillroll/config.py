@@ -43,6 +43,8 @@ class Rules:
     null_safe_product_join: bool = False
     strict_revenue: bool = False
     max_bad_lines_per_file: int = 10
+    # How export files may write dates, of yyyy, MM or M, dd or d, HH or H, mm and ss.
+    date_layouts: tuple[str, ...] = ("yyyy-MM-dd HH:mm:ss",)
     raw_widths: dict = field(default_factory=lambda: dict(RAW_WIDTHS))
     main_widths: dict = field(default_factory=lambda: dict(MAIN_WIDTHS))
 
