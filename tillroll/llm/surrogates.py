@@ -59,6 +59,11 @@ _SECRET = re.compile(
 _SECRET_HINTS = ("token", "secret", "passw", "key", "akia", "gho_", "ghp_", "ghs_", "ghu_")
 
 
+def _replaceable(text: str) -> int:
+    """How many letters and digits a text has."""
+    return sum(c.isalpha() or c.isdigit() for c in text)
+
+
 class Entity(NamedTuple):
     """A stretch of text, its kind, and the value that all its spellings share."""
 
@@ -99,7 +104,9 @@ def find_entities(text: str | None) -> list[Entity]:
     lower = text.lower()
     for m in _SECRET.finditer(text) if any(hint in lower for hint in _SECRET_HINTS) else ():
         group = "value" if m["value"] else "known"
-        found.append(Entity(*m.span(group), "secret", m[group]))
+        # a few signs again and again, as in "********", hide a secret or draw a line
+        if _replaceable(m[group]) or len(set(m[group])) > 3:
+            found.append(Entity(*m.span(group), "secret", m[group]))
     for m in _numbers(text):
         kind, digits = m.lastgroup, re.sub(r"\D", "", m[0])
         fits = {
@@ -165,12 +172,14 @@ def surrogate(key: str, kind: str, value: str, attempt: int = 0) -> str:
     if kind == "ssn":  # numbers that begin with 9 are never issued
         return "9" + "".join(draw.of("0123456789") for _ in value[1:])
     if kind == "secret":
-        return draw.like(value)
+        # punctuation stays, so a value of little else is drawn as letters; further attempts
+        # are longer, so there are always choices left
+        return draw.like((value if _replaceable(value) >= 8 else "x" * len(value)) + "a" * attempt)
     given, _, family = value.rpartition(" ")
     script = "cyrillic" if re.search("[А-яё]", value) else "latin"
     # one surname for all who share it
     family = _Draw(key, "surname", family, attempt)
-    built = "".join(family.of(SYLLABLES[script]) for _ in range(4)).capitalize()
+    built = "".join(family.of(SYLLABLES[script]) for _ in range(4 + attempt)).capitalize()
     return f"{draw.of(GIVEN_NAMES[_GENDER[given]])} {built}" if given else built
 
 
