@@ -28,6 +28,8 @@ BUCKETS = 1 << 16
 CHAIN = 128
 #: Bytes of text whose features are computed at once.
 BLOCK = 1 << 19
+#: Longer runs of letters, as in scripts without spaces, are cut into words of about PIECE bytes.
+LONGEST, PIECE = 64, 48
 UNKNOWN = "und"
 
 _LETTER = re.compile(r"[^\W\d_]")
@@ -50,14 +52,33 @@ def _bucket(code: np.ndarray, kind: int) -> np.ndarray:
     return ((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(48)).astype(np.int32)
 
 
-def word_features(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of lower-cased UTF-8 bytes: starts, feature buckets of each word, trigram buckets, each one's word.
+def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of lower-cased UTF-8 bytes start and end.
 
-    A word is a run of letters; all characters beyond ASCII count as letters here.
+    A word is a run of letters; all characters beyond ASCII count as letters here. Runs of
+    more than LONGEST bytes are cut between characters.
     """
     inside = np.r_[False, _IN_WORD[data], False]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
+    size = ends - starts
+    pieces = np.where(size > LONGEST, -(-size // PIECE), 1)
+    if pieces.sum() == len(pieces):
+        return starts, ends
+    place = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    begins = np.repeat(starts, pieces) + PIECE * place
+    for _ in range(3):
+        begins -= (place > 0) & (data[begins] & 0xC0 == 0x80)
+    last = np.cumsum(pieces) - 1
+    stops = np.r_[begins[1:], 0]
+    stops[last] = ends
+    return begins, stops
+
+
+def word_features(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of lower-cased UTF-8 bytes: starts, feature buckets of each word, trigram buckets, each one's word."""
+    starts, ends = word_bounds(data)
+    inside = _IN_WORD[data]
     codes = data.astype(np.uint64) + np.uint64(1)
     hashes = np.r_[np.uint64(0), np.cumsum(codes * _UP[: len(codes)], dtype=np.uint64)]
     part = lambda a, b: (hashes[b] - hashes[a]) * _DOWN[a]
@@ -65,8 +86,10 @@ def word_features(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     for n in (1, 2, 3, 4):
         features.append(_bucket(part(starts, np.minimum(starts + n, ends)), 1 + n))
         features.append(_bucket(part(np.maximum(ends - n, starts), ends), 5 + n))
-    word = np.cumsum(inside[1:-1] & ~inside[:-2]) - 1
-    middle = np.flatnonzero(inside[1:-3] & inside[2:-2] & inside[3:-1]) if len(data) > 2 else np.zeros(0, int)
+    begun = np.zeros(len(data), bool)
+    begun[starts] = True
+    word = np.cumsum(begun) - 1
+    middle = np.flatnonzero(inside[:-2] & inside[1:-1] & inside[2:]) if len(data) > 2 else np.zeros(0, int)
     trigrams = _bucket(codes[middle] | codes[middle + 1] << np.uint64(9) | codes[middle + 2] << np.uint64(18), 10)
     return starts, np.stack(features, 1), trigrams, word[middle]
 
@@ -124,8 +147,7 @@ class LanguageModel:
         found = [data[a:b] for a, b in _blocks(data)]
         words, rows = [], []
         for block in found:
-            raw = block.tobytes()
-            words += [w.decode("utf-8", "replace") for w in re.findall(rb"[a-z\x80-\xff]+", raw)]
+            words += [w.decode("utf-8", "replace") for w in _words(block)]
             rows.append(self._label(block, np.zeros(1, int)))
         return words, np.concatenate([r[1] for r in rows]) if rows else np.zeros((0, len(self.languages)))
 
@@ -182,6 +204,11 @@ class LanguageModel:
         )
 
 
+def _words(data: np.ndarray) -> list[bytes]:
+    raw = data.tobytes()
+    return [raw[a:b] for a, b in zip(*(x.tolist() for x in word_bounds(data)))]
+
+
 def _blocks(data: np.ndarray) -> Iterator[tuple[int, int]]:
     """Pieces of at most BLOCK - 1 bytes, cut between words where there is a place to cut."""
     begin = 0
@@ -205,7 +232,7 @@ def fit(texts: list[str], labels: list[str], rounds: int = 30, seed: int = 7) ->
     k, rng = len(languages), np.random.default_rng(seed)
     pieces, golds = [], []
     for text, label in zip(texts, labels):
-        words = re.findall(rb"[a-z\x80-\xff]+", text.lower().encode())
+        words = _words(np.frombuffer(text.lower().encode(), np.uint8))
         begin = int(rng.integers(max(1, len(words) - WORDS_PER_TEXT)))
         if words := words[begin : begin + WORDS_PER_TEXT]:
             pieces.append(words)
@@ -229,9 +256,9 @@ def fit(texts: list[str], labels: list[str], rounds: int = 30, seed: int = 7) ->
     text = np.searchsorted(begins, np.arange(len(words)), "right") - 1
     place = np.arange(len(words)) - np.searchsorted(text, text)
     chain, at = np.cumsum(place % CHAIN == 0) - 1, place % CHAIN
-    parts = []
-    for i in range(0, len(words), 20_000):
-        parts.append(word_features(np.frombuffer(b" ".join(words[i : i + 20_000]) + b" ", np.uint8))[1:] + (i,))
+    parts, most = [], BLOCK // (LONGEST + 1)
+    for i in range(0, len(words), most):
+        parts.append(word_features(np.frombuffer(b" ".join(words[i : i + most]) + b" ", np.uint8))[1:] + (i,))
     features = np.concatenate([p[0] for p in parts])
     trigrams, of = np.concatenate([p[1] for p in parts]), np.concatenate([p[2] + p[3] for p in parts])
     there = np.zeros((chain[-1] + 1, CHAIN), bool)
