@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.staging import staged
+
 #: Sorts after every string that continues an interval's beginning.
 _AFTER = "\U0010ffff"
 
@@ -35,14 +37,15 @@ def _sweep(points: DataFrame, spans: DataFrame, by: str, at: str, value: str) ->
     """Adds to each point the value of the innermost span around its ``at``, within its ``by``.
 
     ``spans`` has ``by``, ``at`` (the common beginning of what it covers), ``value`` and
-    ``outer``, the value of the span around it. Points of one ``by`` are dealt over as
-    many sweeps as the session has shuffle partitions; each sweep gets all its spans.
+    ``outer``, the value of the span around it. Points of one ``by`` are dealt by their
+    ``row`` over as many sweeps as the session has shuffle partitions; each sweep gets all
+    its spans.
     """
     sweeps = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     begins = spans.select(by, F.col(at).alias("_at"), F.col(value).alias("_value"))
     ends = spans.select(by, F.concat(F.col(at), F.lit(_AFTER)).alias("_at"), F.col("outer").alias("_value"))
     bounds = begins.unionByName(ends).withColumn("_sweep", F.explode(F.sequence(F.lit(0), F.lit(sweeps - 1))))
-    dealt = points.withColumn("_sweep", F.pmod(F.monotonically_increasing_id(), F.lit(sweeps)).cast("int"))
+    dealt = points.withColumn("_sweep", F.pmod(F.xxhash64("row"), F.lit(sweeps)).cast("int"))
     met = dealt.withColumn("_at", F.col(at)).withColumn("_point", F.lit(True)).unionByName(bounds, allowMissingColumns=True)
     before = Window.partitionBy(by, "_sweep").orderBy("_at", F.asc_nulls_first("_point")).rowsBetween(Window.unboundedPreceding, 0)
     return met.withColumn(value, F.last("_value", True).over(before)).where("_point").drop("_sweep", "_at", "_point", "_value")
@@ -91,8 +94,10 @@ def judge(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataF
         "rule", "verdict", host_key(host).alias("rule_key"), F.expr("substring(rule, length(substring_index(rule, '/', 1)) + 1)").alias("rule_path")
     )
     urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    # stored, so a task that runs again finds each page under the same number
+    urls = staged(urls.withColumn("row", F.monotonically_increasing_id()), "page-addresses")
     urls = urls.withColumn("key", host_key(F.col("host"))).withColumn("top", F.substring_index("key", ".", 1))
-    urls = _sweep(urls, _host_spans(rules), "top", "key", "stack").withColumn("row", F.monotonically_increasing_id())
+    urls = _sweep(urls, _host_spans(rules), "top", "key", "stack")
     of_hosts = urls.select("page_id", "host", "path", "row", F.explode_outer("stack").alias("rule_key"))
     found = _sweep(of_hosts, _path_spans(rules), "rule_key", "path", "found")
     longest = F.max(F.when(F.col("found.rule").isNotNull(), F.struct("found.size", F.length("rule_key").alias("host_size"), "found.rule", "found.verdict")))
