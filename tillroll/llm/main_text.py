@@ -34,7 +34,8 @@ ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|template|noscript|svg|iframe|textarea|select)\b.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    r"|<(script|style|title|template|noscript|svg|iframe|textarea|select)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>?"
     r"|<[!?/][^>]*>?",
     re.S | re.I,
@@ -112,7 +113,8 @@ def parse(page: str | None) -> list[Node]:
                 at = next((i for i in range(len(open_) - 1, 0, -1) if nodes[open_[i]].tag == tag), 0)
                 del open_[at or len(open_) :]
                 continue
-            while len(open_) > 1 and nodes[open_[-1]].tag in ENDS.get(tag, ("p",)):
+            # custom elements, whose names have a hyphen, may be part of a paragraph
+            while len(open_) > 1 and nodes[open_[-1]].tag in ENDS.get(tag, () if "-" in tag else ("p",)):
                 open_.pop()
             names = {w for n in _NAMES.findall(m[4]) for w in _WORD.findall("".join(n).lower())} if m[4] else ()
             mark = _MARK.search(m[4]) if "data-main" in m[4] else None
