@@ -6,7 +6,9 @@ stages, so a lost executor costs part of one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import exact_dedup, language, packing, queries, simhash, surrogates
@@ -20,25 +22,24 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return found.where(F.col("_found.lang_pred") != language.UNKNOWN).drop("_found")
 
 
-def _without(docs: DataFrame, groups: DataFrame, dropped: Column, name: str) -> DataFrame:
-    """``docs`` but for those whose row in ``groups`` is dropped.
+def _one_of_each(docs: DataFrame, grouped: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    """The one row of each group that is kept.
 
-    Where several rows share an id, all of them stay unless each one is dropped, so no
-    text goes because of another with the same id.
+    Ids may be null or stand in several rows, so rows are told apart by a stored number.
     """
-    ids = groups.groupBy("doc_id").agg(F.bool_and(dropped).alias("dropped")).where("dropped")
-    return docs.join(staged(ids.select("doc_id"), name), "doc_id", "left_anti").select(docs.columns)
+    numbered = staged(docs.withColumn("_row", F.monotonically_increasing_id()), f"{name}-numbered")
+    dropped = staged(grouped(numbered).where("not kept").select("_row"), name)
+    return numbered.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def one_of_equal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group with equal texts."""
-    return _without(docs, exact_dedup.exact_groups(docs), ~F.col("kept"), "equal-texts")
+    return _one_of_each(docs, lambda rows: exact_dedup.exact_groups(rows, row="_row"), "equal-texts")
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each near-duplicate group, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle=3, radius=2)
-    return _without(docs, groups, F.col("doc_id") != F.col("component_id"), "similar-texts")
+    return _one_of_each(docs, lambda rows: simhash.near_duplicates(rows, shingle=3, radius=2, row="_row"), "similar-texts")
 
 
 def private_data_replaced(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -120,16 +120,22 @@ def fingerprint_links(prints: DataFrame, radius: int = 2) -> DataFrame:
     return joined.mapInArrow(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, row: str | None = None) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id``.
 
     Documents whose fingerprints differ in at most ``radius`` bits are linked, and
     ``component_id`` is the smallest ``doc_id`` that a document reaches, itself included.
     Null and empty texts have fingerprint zero and are linked like any other. Null ids
     take part but name a component only if it has no other id. Other columns are ignored.
+
+    If ``row`` names a column with a different number in each row, the result has it too,
+    and ``kept`` is true for exactly one row of each component: of those with the smallest
+    id, the one with the smallest number.
     """
-    prints = staged(docs.select(F.col("doc_id").cast("long"), fingerprint(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
-    distinct = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    number = [F.col(row).cast("long").alias("row")] if row else []
+    prints = staged(docs.select(F.col("doc_id").cast("long"), *number, fingerprint(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "row") if row else F.col("doc_id")
+    distinct = staged(prints.groupBy("fingerprint").agg(F.min(first).alias("first_id")), "distinct-fingerprints")
     roots = connected_components(fingerprint_links(distinct, radius))
     classes = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
@@ -137,6 +143,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     linked = classes.where("root != fingerprint").select("root").distinct()
     named = classes.join(linked, "root", "left_semi").groupBy("root").agg(F.min("first_id").alias("component_id"))
     names = classes.join(named, "root", "left").select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
+    component_id = F.col("component_id.doc_id" if row else "component_id").alias("component_id")
+    kept = [F.col("row").alias(row), (F.col("row") == F.col("component_id.row")).alias("kept")] if row else []
     return prints.join(names, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), component_id, *kept
     )
