@@ -19,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm import given_names
 from tillroll.llm.staging import bound_batches, staged
 from tillroll.operators.keys import broadcast_if_small
 
-#: Common given names by script and gender; surnames are built from syllables.
+#: Given names of surrogates by script and gender; surnames are built from syllables.
 GIVEN_NAMES = {
     ("latin", "female"): "Anna Maria Emma Laura Julia Sofia Clara Elena Alice Sarah Emily Claire Camille Lucía Carmen Hannah Katharina Ingrid Olivia Charlotte".split(),
     ("latin", "male"): "Peter Thomas John James Robert Michael William David Pierre Julien Antoine Carlos Miguel Javier Stefan Jürgen Wolfgang Henrik Oliver Daniel".split(),
@@ -33,15 +34,25 @@ SYLLABLES = {
     "latin": "ba be bo da de do fa fe ga ha ka ke la le lo ma me mo na ne ra re ro sa se ta te to va wa".split(),
     "cyrillic": "ба бо ва во га го да до за ка ко ла ло ма мо на но па ра ро са со та то".split(),
 }
-#: Words before a name, and the gender they tell.
-TITLES = {"Mr.": "male", "Mrs.": "female", "Ms.": "female", "Herr": "male", "Frau": "female", "Mme": "female", "Señor": "male", "Señora": "female"}
-_GENDER = {name: kind for kind, names in GIVEN_NAMES.items() for name in names}
-
-_NAME = re.compile(
-    rf"\b(?:(?P<title>{'|'.join(map(re.escape, TITLES))}) )?"
-    rf"(?:(?P<given>{'|'.join(_GENDER)}) (?P<family>[A-ZÀ-ÞА-Я][a-zß-ÿа-яё]+)|(?<= )(?P<alone>[A-ZÀ-ÞА-Я][a-zß-ÿа-яё]+))\b"
+#: Words before a name.
+TITLES = frozenset(
+    "Mr Mr. Mrs Mrs. Ms Ms. Miss Dr Dr. Prof Prof. Professor Doctor Rev. Sir Lord Lady Herr Herrn Frau Fräulein Monsieur Madame Mme Mlle Señor Señora Señorita Sr. Sra. Don Doña Signor Signora"
+    " Господин Госпожа".split()
 )
-_NAMED = re.compile("|".join(map(re.escape, [*TITLES, *_GENDER])))
+#: What may follow a name and isn't part of it.
+SUFFIXES = frozenset("Jr Jr. Sr Sr.".split())
+_GENDER = {name: gender for gender, names in (("female", given_names.FEMALE), ("male", given_names.MALE)) for name in names}
+_GENDER |= {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names}
+
+_LETTERS = [chr(c) for c in range(0x500) if chr(c).isalpha()]
+_UPPER, _LOWER = "".join(filter(str.isupper, _LETTERS)), "".join(filter(str.islower, _LETTERS))
+_PART = rf"[{_UPPER}](?:['’][{_UPPER}])?[{_LOWER}]+(?:[{_UPPER}][{_LOWER}]+)*+"
+#: A capitalised word: "Weber", "McDonald", "O'Brien", "Meyer-Landrut".
+_CAPITALISED = re.compile(rf"(?<!\w){_PART}(?:-{_PART})*+(?!\w)")
+#: Such words, or initials, in a row; small words may stand before a surname.
+_TOKEN = rf"(?:{_PART}(?:-{_PART})*+(?!\w)\.?|[{_UPPER}]\.)"
+_ROW = re.compile(rf"(?<!\w){_TOKEN}(?:[ \xa0](?:(?:von|van|der|den|de|del|della|di|da|do|dos|du|la|le|zu|zur|bin|ibn|al|el|ter|ten)[ \xa0]){{0,3}}{_TOKEN})++")
+_IN_ROW = re.compile(rf"(?<!\S){_TOKEN}")
 _NUMBER = re.compile(
     r"(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\w))"
     r"|(?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d))"
@@ -88,9 +99,49 @@ def _numbers(text: str) -> Iterator[re.Match]:
             yield found
 
 
+def _names(row: re.Match) -> Iterator[Entity]:
+    """Names in a row of capitalised words: after a title, or beginning with a given name."""
+    words = [(row.start() + m.start(), m[0]) for m in _IN_ROW.finditer(row[0])]
+    given = lambda word: word.partition("-")[0] in _GENDER
+    initial = lambda word: len(word) == 2 and word[1] == "."
+    i = 0
+    while i < len(words):
+        titled = False
+        while i < len(words) and words[i][1] in TITLES:
+            i, titled = i + 1, True
+        if i == len(words):
+            return
+        start, first = words[i]
+        last = i + 1
+        if given(first) and last < len(words):
+            while last + 1 < len(words) and (given(words[last][1]) or initial(words[last][1])) and words[last + 1][1] not in SUFFIXES:
+                last += 1
+            at, family = words[last]
+            if not initial(family):
+                family = family.rstrip(".")
+                yield Entity(start, at + len(family), "name", f"{first} {family}")
+            i = last + 1
+        elif titled:
+            # a given name that isn't known is replaced like a surname
+            for at, word in words[i : i + 2]:
+                if word in TITLES or word in SUFFIXES:
+                    break
+                i += 1
+                if not initial(word):
+                    yield Entity(at, at + len(word.rstrip(".")), "surname", word.rstrip("."))
+                    if word[-1] == ".":
+                        break
+        else:
+            i += 1
+        if i < len(words) and words[i][1] in SUFFIXES:
+            i += 1
+
+
 def find_entities(text: str | None) -> list[Entity]:
     """E-mail and IPv4 addresses, phone, card and social security numbers, secrets and names.
 
+    Persons are found by a title or a known given name before the surname; the surname is
+    then found everywhere in the text.
     Entities come in order and don't overlap. Card numbers need a right checksum.
     """
     if not text:
@@ -117,12 +168,10 @@ def find_entities(text: str | None) -> list[Entity]:
         }
         if fits[kind]:
             found.append(Entity(*m.span(), kind, m[0] if kind == "ip" else digits))
-    if _NAMED.search(text):
-        for m in _NAME.finditer(text):
-            if m["given"]:
-                found.append(Entity(m.start("given"), m.end("family"), "name", f"{m['given']} {m['family']}"))
-            elif m["title"]:
-                found.append(Entity(*m.span("alone"), f"{TITLES[m['title']]} surname", m["alone"]))
+    if names := [name for row in _ROW.finditer(text) for name in _names(row)]:
+        found += names
+        surnames = {name.value.rpartition(" ")[2] for name in names}
+        found += [Entity(*m.span(), "surname", m[0]) for m in _CAPITALISED.finditer(text) if m[0] in surnames]
     found.sort(key=lambda e: (e.start, -e.end))
     kept: list[Entity] = []
     for entity in found:
@@ -176,11 +225,15 @@ def surrogate(key: str, kind: str, value: str, attempt: int = 0) -> str:
         # are longer, so there are always choices left
         return draw.like((value if _replaceable(value) >= 8 else "x" * len(value)) + "a" * attempt)
     given, _, family = value.rpartition(" ")
-    script = "cyrillic" if re.search("[А-яё]", value) else "latin"
-    # one surname for all who share it
-    family = _Draw(key, "surname", family, attempt)
-    built = "".join(family.of(SYLLABLES[script]) for _ in range(4 + attempt)).capitalize()
-    return f"{draw.of(GIVEN_NAMES[_GENDER[given]])} {built}" if given else built
+    script = "cyrillic" if re.search("[А-яЁё]", family) else "latin"
+    # one surname for all who share it, also where it stands alone; further attempts at a
+    # full name have more given names
+    surname = _Draw(key, "surname", family, 0 if given else attempt)
+    built = "".join(surname.of(SYLLABLES[script]) for _ in range(4 if given else 4 + attempt)).capitalize()
+    if not given:
+        return built
+    names = GIVEN_NAMES[script, _GENDER[given.partition("-")[0]]]
+    return " ".join([*(draw.of(names) for _ in range(1 + attempt)), built])
 
 
 def _written_like(original: str, kind: str, value: str) -> str:
@@ -202,6 +255,9 @@ def replace_entities(text: str | None, key: str, attempts: dict[tuple[str, str],
     for e in find_entities(text):
         attempt = (attempts or {}).get((e.kind, e.value), 0)
         value = surrogate(key, e.kind, e.value, attempt) if attempt else _first_surrogate(key, e.kind, e.value)
+        surname = e.value.rpartition(" ")[2]
+        if e.kind == "name" and (taken := (attempts or {}).get(("surname", surname), 0)):
+            value = f"{value.rpartition(' ')[0]} {surrogate(key, 'surname', surname, taken)}"
         written = _written_like(text[e.start : e.end], e.kind, value)
         start = length + e.start - done
         parts += [text[done : e.start], written]
@@ -210,6 +266,11 @@ def replace_entities(text: str | None, key: str, attempts: dict[tuple[str, str],
     return ("".join([*parts, text[done:]]) if new else text), new
 
 
+def _compared(entities: list[Entity]) -> set[tuple[str, str]]:
+    """Kinds and values that need a surrogate of their own; a name's surname is one too."""
+    return {(e.kind, e.value) for e in entities} | {("surname", e.value.rpartition(" ")[2]) for e in entities if e.kind == "name"}
+
+
 _ENTITIES = "array<struct<kind:string,value:string>>"
 
 
@@ -249,7 +310,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())]))
         for batch in batches:
-            yield pa.array([[{"kind": e.kind, "value": e.value} for e in find_entities(x.as_py())] for x in batch], kind)
+            yield pa.array([[{"kind": k, "value": v} for k, v in _compared(find_entities(x.as_py()))] for x in batch], kind)
 
     text_key = F.xxhash64("text")
     found = docs.select(text_key.alias("text_key"), find("text").alias("found")).where("size(found) > 0")
