@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, chat, exact_dedup, language, main_text, packing, simhash, surrogates, url_rules, vector_search
+from tillroll.llm import bpe, chat, exact_dedup, filter_audit, language, main_text, ngram_join, packing
+from tillroll.llm import simhash, surrogates, turn_trie, url_rules, vector_search
 
 #: Rules for page addresses: a host and the beginning of a path, and what they say.
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -102,3 +103,22 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the address of every web page is allowed or blocked, and by which rule."""
     rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
     return url_rules.judge(_table(spark, folder, "pages"), rules, otherwise="allow")
+
+
+def trie_digests(turns: DataFrame, turnless: DataFrame) -> DataFrame:
+    """The tree of shared beginnings, with a digest of the conversations that end at each node."""
+    nodes, ends = turn_trie.turn_trie(turns, turnless)
+    digest = F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256")
+    columns = "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"
+    return nodes.join(turn_trie.end_digests(ends), "node", "left").select(*columns, digest)
+
+
+def filters_compared(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source's documents, in every order."""
+    docs = _table(spark, folder, "documents").withColumn("part", F.col("source"))
+    return filter_audit.filter_audit(docs, _table(spark, folder, "labels"))
+
+
+def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their 3-word shingles or more."""
+    return ngram_join.ngram_groups(_table(spark, folder, "documents"), size=3, percent=90)
