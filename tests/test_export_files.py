@@ -1,6 +1,9 @@
-"""Reading export files in blocks."""
+"""Reading export files from disk: blocks, names, changes between runs."""
 
-from tillroll.sources.export_csv import read_export_files
+from tillroll.plans import jobs
+from tillroll.plans.refresh import refresh_from_files
+from tillroll.sources.export_csv import parse_export_lines, read_export_files
+from tillroll.sources.tables import Warehouse
 
 
 def test_lines_of_a_file_in_many_blocks_are_numbered_in_order(spark, tmp_path):
@@ -19,3 +22,47 @@ def test_lines_of_a_file_in_many_blocks_are_numbered_in_order(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     wanted = {("long.csv", i + 1): line for i, line in enumerate(lines)}
     assert found == wanted | {("b/short.csv", i + 1): line for i, line in enumerate(["x", "", "y", ""])}
+
+
+HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
+
+
+def _export(path, *quantities):
+    """A made-up export file with one line for each quantity."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    lines = [f"{536365 + i},85123A,LANTERN,{q},2010-12-0{1 + i} 08:26:00,2.55,17850,France" for i, q in enumerate(quantities)]
+    path.write_text("\n".join([HEADER, *lines]))
+
+
+def test_names_of_files_with_spaces_and_repeated_folders(spark, tmp_path):
+    names = ["my file.csv", "a+b%20c.csv", "x.csv", "exports/x.csv", "é/exports/x.csv"]
+    for name in names:
+        _export(tmp_path / "exports" / name, 1)
+    for root in (str(tmp_path / "exports"), f"file://{tmp_path}/exports/"):
+        read = read_export_files(spark, root)
+        assert sorted(r[0] for r in read.select("file_name").distinct().collect()) == sorted(names)
+
+
+def test_stopped_run_starts_afresh_when_a_file_was_added(spark, tmp_path):
+    wh, folder = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "exports"
+    raw_rows = lambda report: {r["table_name"]: r["row_count"] for r in report.collect()}["bronze.fact_transactions_raw"]
+    _export(folder / "one.csv", 1, 2, 3)
+    refresh_from_files(wh, str(folder), stop_after="silver.fact_main")
+    _export(folder / "two.csv", 4, 5, 6, 7, 8)
+    assert raw_rows(refresh_from_files(wh, str(folder), stop_after="silver.fact_main")) == 8
+    before = len(wh.folders("bronze", "fact_transactions_raw")), wh.folders("bronze", "fact_transactions_raw")
+    assert raw_rows(refresh_from_files(wh, str(folder))) == 8
+    assert before == (1, wh.folders("bronze", "fact_transactions_raw"))
+
+
+def test_line_breaks_are_no_part_of_numbers(spark):
+    line = lambda quantity, price: (f'1,A,LAMP,"{quantity}",2010-12-01 08:26:00,"{price}",7,France',)
+    lines = spark.createDataFrame([line("5\n", "1"), line("5\r", "1"), line("5", "1.5\n"), line("5", "1.5")], "line string")
+    parsed = parse_export_lines(lines.selectExpr("'a.csv' file_name", "2L line_no", "line")).collect()
+    assert [r["reason"] is None for r in parsed] == [False, False, False, True]
+
+
+def test_merges_are_counted(spark, small):
+    jobs.incremental_fact_main_merge(spark, small)
+    merges = spark.table("audit.fact_main_merges").collect()
+    assert merges[-1]["rows_inserted"] > 0

@@ -317,8 +317,7 @@ def revenue_restatement(spark: SparkSession, source: str) -> DataFrame:
 
 def bronze_csv_load(spark: SparkSession, source: str) -> DataFrame:
     ctx = JobContext(spark, source, job="bronze_csv_load")
-    parsed = export_csv.parse_export_lines(ctx.table("export_csv_lines"), ctx.rules)
-    return export_csv.loaded_rows(parsed, ctx.rules)
+    return export_csv.loaded_rows(_parsed_export(ctx), ctx.rules)
 
 
 def csv_rejected_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -383,15 +382,14 @@ def schema_conform(spark: SparkSession, source: str) -> DataFrame:
 def incremental_fact_main_merge(spark: SparkSession, source: str) -> DataFrame:
     ctx = JobContext(spark, source, job="incremental_fact_main_merge")
     ctx.warehouse.replace(ctx.main(), "silver", "fact_main", sort_by=["invoice_date"])
-    batch = export_csv.loaded_rows(export_csv.parse_export_lines(ctx.table("export_csv_lines"), ctx.rules), ctx.rules)
-    merged, _ = incremental.merge_fact_main(ctx.warehouse, batch)
+    merged, _ = incremental.merge_fact_main(ctx.warehouse, export_csv.loaded_rows(_parsed_export(ctx), ctx.rules))
     return merged.select(*MAIN_COLUMNS)
 
 
 def incremental_dim_customer_upsert(spark: SparkSession, source: str) -> DataFrame:
     ctx = JobContext(spark, source, job="incremental_dim_customer_upsert")
     ctx.warehouse.replace(dimensions.dim_customer(ctx.main()), "silver", "dim_customer")
-    batch = export_csv.loaded_rows(export_csv.parse_export_lines(ctx.table("export_csv_lines"), ctx.rules), ctx.rules)
+    batch = export_csv.loaded_rows(_parsed_export(ctx), ctx.rules)
     return incremental.upsert_dim_customer(ctx.warehouse, batch)
 
 
