@@ -14,20 +14,24 @@ from tillroll.functions.text import key
 from tillroll.operators.keys import with_dense_key
 
 
-def dim_country(main: DataFrame) -> DataFrame:
-    """country_sk 1..N and country_name per distinct non-null country key."""
-    names = (
+def country_members(main: DataFrame) -> DataFrame:
+    """country_name per distinct non-null country key."""
+    return (
         main.where(F.col("country").isNotNull())
         .select(key("country").alias("_k"), "country")
         .distinct()
         .groupBy("_k")
         .agg(F.min("country").alias("country_name"))
     )
-    return with_dense_key(names, ["_k"], "country_sk").select("country_sk", "country_name")
 
 
-def dim_customer(main: DataFrame) -> DataFrame:
-    """First and last activity date and a dense key per known customer."""
+def dim_country(main: DataFrame) -> DataFrame:
+    """country_sk 1..N and country_name per distinct non-null country key."""
+    return with_dense_key(country_members(main), ["_k"], "country_sk").select("country_sk", "country_name")
+
+
+def customer_members(main: DataFrame) -> DataFrame:
+    """First and last activity date per known customer."""
     per_spelling = (
         main.where(F.col("customer_id").isNotNull())
         .groupBy(key("customer_id").alias("_k"), "customer_id")
@@ -36,12 +40,16 @@ def dim_customer(main: DataFrame) -> DataFrame:
             F.max(F.to_date("invoice_date")).alias("last_purchase_date"),
         )
     )
-    per_key = per_spelling.groupBy("_k").agg(
+    return per_spelling.groupBy("_k").agg(
         F.min("customer_id").alias("customer_id"),
         F.min("first_purchase_date").alias("first_purchase_date"),
         F.max("last_purchase_date").alias("last_purchase_date"),
     )
-    return with_dense_key(per_key, ["_k"], "customer_sk").select(
+
+
+def dim_customer(main: DataFrame) -> DataFrame:
+    """First and last activity date and a dense key per known customer."""
+    return with_dense_key(customer_members(main), ["_k"], "customer_sk").select(
         "customer_sk", "customer_id", "first_purchase_date", "last_purchase_date"
     )
 
@@ -52,7 +60,7 @@ def dim_date(main: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return days.select(*calendar_columns(F.col("d"), rules.weekend_days))
 
 
-def dim_product(main: DataFrame) -> DataFrame:
+def product_members(main: DataFrame) -> DataFrame:
     """First date seen per (code key, description key); nulls are values of their own."""
     per_spelling = main.groupBy(
         key("stock_code").alias("_kc"),
@@ -60,12 +68,16 @@ def dim_product(main: DataFrame) -> DataFrame:
         "stock_code",
         "description",
     ).agg(F.min(F.to_date("invoice_date")).alias("first_seen_date"))
-    per_key = per_spelling.groupBy("_kc", "_kd").agg(
+    return per_spelling.groupBy("_kc", "_kd").agg(
         F.min("stock_code").alias("stock_code"),
         F.min("description").alias("product_name"),
         F.min("first_seen_date").alias("first_seen_date"),
     )
-    return with_dense_key(per_key, ["_kc", "_kd"], "product_sk").select(
+
+
+def dim_product(main: DataFrame) -> DataFrame:
+    """The product members with a dense key."""
+    return with_dense_key(product_members(main), ["_kc", "_kd"], "product_sk").select(
         "product_sk", "stock_code", "product_name", "first_seen_date"
     )
 

@@ -139,12 +139,18 @@ def customer_mart_rows(
         F.max("invoice_date").alias("last_purchase_date"),
     )
     names = smallest_spelling(lines, "_k", "customer_id")
+    return customer_measures(g.join(names, "_k"), rules)
+
+
+def customer_measures(sums: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The customer mart's measures from each customer's counts, units, dates and ``_spend``."""
     if rules.fractional_basket:
         basket = per_unit(F.col("total_quantity_sold"), F.col("total_orders"))
     else:
         basket = F.expr("total_quantity_sold div nullif(total_orders, 0)").cast(MONEY)
-    return g.join(names, "_k").select(
-        "_k",
+    carried = [c for c in ("_k", "customer_sk") if c in sums.columns]
+    return sums.select(
+        *carried,
         "customer_id",
         F.when(F.col("total_quantity_sold") >= rules.wholesale_threshold, "WholeSale")
         .otherwise("Retail")

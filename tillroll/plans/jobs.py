@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tillroll.config import Rules
 from tillroll.functions.rules import is_customer_line, is_merchandise, is_valid_sale
-from tillroll.operators import analytics, deliveries, dimensions, facts, marts, purchases, quality, reports
+from tillroll.operators import analytics, deliveries, dimensions, facts, marts, purchases, quality, recommendations, reports
 from tillroll.operators.dedup import duplicate_groups
-from tillroll.plans import builds, incremental, refresh
+from tillroll.plans import builds, erasure, incremental, layer_update, refresh
 from tillroll.plans.context import JobContext
 from tillroll.schemas import MAIN_COLUMNS
 from tillroll.sources import export_csv
@@ -294,6 +294,13 @@ def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
     return purchases.bought_together(ctx.warehouse.replace(lines, "silver", "merchandise_sales"))
 
 
+def product_recommendations(spark: SparkSession, source: str) -> DataFrame:
+    """Ten products for every known customer that they haven't bought yet."""
+    ctx = JobContext(spark, source, job="product_recommendations")
+    lines = ctx.main(where=is_merchandise(ctx.rules) & is_valid_sale())
+    return recommendations.recommend(ctx.warehouse.replace(lines, "silver", "merchandise_sales"), count=10)
+
+
 def _parsed_export(ctx: JobContext) -> DataFrame:
     parsed = export_csv.parse_export_lines(ctx.table("export_csv_lines"), ctx.rules)
     return ctx.warehouse.replace(parsed, "bronze", "parsed_export_lines")
@@ -366,6 +373,20 @@ def layer_refresh(spark: SparkSession, source: str) -> DataFrame:
     return refresh.layer_refresh(ctx.warehouse, ctx.table("export_csv_lines"), ctx.rules)
 
 
+def incremental_layer_refresh(spark: SparkSession, source: str) -> DataFrame:
+    """Layers built from the raw lines, then brought up to date with the export files."""
+    ctx = JobContext(spark, source, job="incremental_layer_refresh")
+    layer_update.build_from_lines(ctx.warehouse, ctx.raw(), ctx.rules)
+    return layer_update.update_layers(ctx.warehouse, ctx.table("export_csv_lines"), ctx.rules)
+
+
+def customer_erasure(spark: SparkSession, source: str) -> DataFrame:
+    """Layers built from the raw lines, then without the ids of customers inactive for 180 days."""
+    ctx = JobContext(spark, source, job="customer_erasure")
+    layer_update.build_from_lines(ctx.warehouse, ctx.raw(), ctx.rules)
+    return erasure.erase_inactive_customers(ctx.warehouse, days=180, rules=ctx.rules)
+
+
 def table_full_refresh(spark: SparkSession, source: str) -> DataFrame:
     ctx = JobContext(spark, source, job="table_full_refresh")
     return ctx.warehouse.replace(ctx.main(), "silver", "fact_main").select(*MAIN_COLUMNS)

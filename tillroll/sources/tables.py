@@ -3,7 +3,7 @@
 Every write makes a new version in folders of its own and then commits it by one small
 file that lists the version's folders. A write that fails leaves the table as it was, and
 results that were read from an earlier version stay readable. Old versions are kept until
-somebody deletes them. Tables are also views in the session catalog, ``layer.name``.
+somebody deletes them; a run can remove those that it wrote itself. Tables are also views in the session catalog, ``layer.name``.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 from tillroll.schemas import RAW_SCHEMA
 
 
+#: The data folders that this process has written.
+_WRITTEN: set[str] = set()
+
+
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table ``name`` stored as ``folder/name.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -53,10 +58,12 @@ class Warehouse:
         range_by: list[str] | None = None,
         one_file: bool = False,
         check: Callable[[DataFrame], None] | None = None,
+        tag: str = "data",
     ) -> DataFrame:
         """Replaces ``layer.name`` by ``df`` and returns the stored table.
 
         ``check`` gets the stored rows before they are committed and raises to refuse them.
+        ``tag`` names the change, for :meth:`part`.
 
         ``range_by`` range-partitions the rows so files hold disjoint ascending ranges;
         ``sort_by`` orders rows within each file; ``partition_by`` writes one folder per
@@ -72,7 +79,7 @@ class Warehouse:
             out = out.repartitionByRange(*[F.col(c).asc_nulls_first() for c in range_by])
         if sort_by:
             out = out.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in sort_by])
-        folder = f"{self.path(layer, name)}/data-{uuid.uuid4().hex}"
+        folder = self._new_folder(layer, name, tag)
         writer = out.write.partitionBy(*partition_by) if partition_by else out.write
         writer.parquet(folder)
         if check:
@@ -80,20 +87,58 @@ class Warehouse:
         self._commit(layer, name, self._version(layer, name)[0], [folder])
         return self.read(layer, name)
 
-    def append(self, df: DataFrame, layer: str, name: str) -> int:
+    def append(
+        self,
+        df: DataFrame,
+        layer: str,
+        name: str,
+        *,
+        partition_by: list[str] | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+        tag: str = "data",
+    ) -> int:
         """Adds rows to ``layer.name`` as one commit and returns their number.
 
         It fails, and changes nothing, if another writer commits to the table meanwhile.
+        ``partition_by`` must be that of the table; for ``check`` and ``tag`` see
+        :meth:`replace`. Without rows there is no commit.
         """
         self.ensure_layer(layer)
         version, folders = self._version(layer, name)
-        folder = f"{self.path(layer, name)}/data-{uuid.uuid4().hex}"
-        df.write.parquet(folder)
-        added = self.spark.read.schema(df.schema).parquet(folder).count()
+        folder = self._new_folder(layer, name, tag)
+        (df.write.partitionBy(*partition_by) if partition_by else df.write).parquet(folder)
+        stored = self.spark.read.schema(df.schema).parquet(folder)
+        if check:
+            check(stored)
+        added = stored.count()
         if added:
             self._commit(layer, name, version, [*folders, folder])
         return added
 
+    def part(self, layer: str, name: str, tag: str) -> DataFrame | None:
+        """The table's rows from the change named ``tag``, or none if it wasn't committed."""
+        folders = [f for f in self.folders(layer, name) if f.rpartition("/")[2].startswith(f"{tag}-")]
+        return self._read(folders) if folders else None
+
+    def remove_old(self, layer: str, name: str) -> list[str]:
+        """Removes the table's folders that its newest version doesn't have and this run wrote.
+
+        Returns the other old folders: those of earlier runs, which are left for whoever
+        keeps the warehouse. Results read from a removed folder can't be read again.
+        """
+        fs, table = self._files(self.path(layer, name))
+        current = {f.rpartition("/")[2] for f in self.folders(layer, name)} | {"versions"}
+        old = [f"{self.path(layer, name)}/{f.getPath().getName()}" for f in fs.listStatus(table) if f.getPath().getName() not in current]
+        for folder in _WRITTEN.intersection(old):
+            fs.delete(self._files(folder)[1], True)
+            _WRITTEN.discard(folder)
+        return [folder for folder in old if fs.exists(self._files(folder)[1])]
+
+    def _new_folder(self, layer: str, name: str, tag: str) -> str:
+        folder = f"{self.path(layer, name)}/{tag}-{uuid.uuid4().hex}"
+        _WRITTEN.add(folder)
+        return folder
+
     def _files(self, path: str):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -125,7 +170,14 @@ class Warehouse:
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The table's newest committed version; later commits don't change the result."""
-        return self.spark.read.parquet(*self.folders(layer, name))
+        return self._read(self.folders(layer, name))
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        fs, first = self._files(folders[0])
+        if any("=" in f.getPath().getName() for f in fs.listStatus(first)):
+            # Spark doesn't read several partitioned folders as one table
+            return reduce(DataFrame.unionByName, [self.spark.read.parquet(folder) for folder in folders])
+        return self.spark.read.parquet(*folders)
 
     def exists(self, layer: str, name: str) -> bool:
         return bool(self._version(layer, name)[0])
