@@ -32,11 +32,13 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: What a new element of a sort ends if it is still open.
 ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
 
+#: Up to the end of a tag. Quotes begin a value only after an equals sign, as in browsers.
+_ATTRIBUTES = r"""(?:[^>=]++|=(?:\s*+(?:"[^"]*"|'[^']*'))?+)*+"""
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    rf"|<svg(?=[\s/]){_ATTRIBUTES}(?<=/)>"
     r"|<(script|style|title|template|noscript|svg|iframe|textarea|select)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>?"
+    rf"|<(/?)([a-z][a-z0-9:-]*)({_ATTRIBUTES})>?"
     r"|<[!?/][^>]*>?",
     re.S | re.I,
 )
@@ -54,6 +56,8 @@ class Node:
     features: list[str]
     text: str = ""
     main: int = 0
+    #: characters of the text that are in links
+    linked: int = 0
 
 
 @dataclass
@@ -89,7 +93,7 @@ def parse(page: str | None) -> list[Node]:
             ]
             if "©" in text:
                 features.append("copyright")
-            nodes.append(Node(open_[-1], "", features, text, parent.main))
+            nodes.append(Node(open_[-1], "", features, text, parent.main, min(run.linked, len(text))))
         run = _Run()
 
     def add_text(raw: str) -> None:
@@ -106,6 +110,11 @@ def parse(page: str | None) -> list[Node]:
             run.parts.append(" ")
         elif tag in INLINE:
             in_link = not m[2] if tag == "a" else in_link
+        elif tag in ("html", "head", "body"):
+            # every page has these, so they tell nothing; the first node stands for them
+            end_run()
+            if mark := _MARK.search(m[4] or ""):
+                nodes[0].main = int(mark[1])
         elif tag:
             end_run()
             in_link = False
@@ -124,9 +133,30 @@ def parse(page: str | None) -> list[Node]:
     if done < len(page):
         add_text(page[done:])
     end_run()
+    _add_shares(nodes)
     return nodes
 
 
+def _add_shares(nodes: list[Node]) -> None:
+    """Adds to each element how much of the page's unlinked text it holds, and how much of its own is linked."""
+    total, plain = [0] * len(nodes), [0] * len(nodes)
+    for i in range(len(nodes) - 1, 0, -1):
+        node = nodes[i]
+        if node.text:
+            total[i] = len(node.text)
+            plain[i] = total[i] - node.linked
+        total[node.parent] += total[i]
+        plain[node.parent] += plain[i]
+    most = max(plain[0], 1)
+    for i, node in enumerate(nodes):
+        if not node.text and total[i]:
+            linked = total[i] - plain[i]
+            share = f"share {4 * plain[i] // most}"
+            named = any(f.startswith("named") for f in node.features)
+            inside = f"linked inside {-(-4 * linked // total[i])}"
+            node.features += [share, f"{node.tag} {'named' if named else 'plain'} {share}", inside, f"{node.tag} {inside}"]
+
+
 @dataclass
 class ContentModel:
     """Feature weights, and how well a parent's and a child's label go together.
@@ -203,15 +233,19 @@ OTHER = {
         "div ad;div ads;div advert;div advertisement;aside;aside sidebar;div sidebar;div widget;div sponsored;div promo;div banner;"
         "div cookie notice;div notice;div consent;div newsletter;div alert;div popup;header;div header;div masthead;dialog"
     ).split(";"),
-    "comments": "section comments;div comments;div comment list;ol comments;div discussion;div responses;div replies".split(";"),
+    "comments": "div disqus thread;section comments;div comments;div comment list;ol comments;div discussion;div responses;div replies".split(";"),
     "form": "form;form search;div form;form subscribe;form login".split(";"),
     "footer": "footer;div footer;div copyright;div legal;footer site".split(";"),
 }
 
 
-def labelled_pages(n: int = 220, seed: int = 5) -> list[str]:
-    """Invented pages in many layouts whose elements are labelled as content or not."""
+def labelled_pages(n: int = 400, seed: int = 5) -> list[str]:
+    """Invented pages in many layouts whose elements are labelled as content or not.
+
+    A third of the pages have plain elements without names, so that only their text tells.
+    """
     rng = random.Random(seed)
+    plain = False
     word = lambda: "".join(rng.choice("aeiou") + rng.choice("bdfglmnprst") for _ in range(rng.randint(1, 4)))
 
     def sentences(most: int) -> str:
@@ -219,7 +253,7 @@ def labelled_pages(n: int = 220, seed: int = 5) -> list[str]:
         return " ".join(lines)
 
     def element(sort: str, inside: str, main: int) -> str:
-        tag, _, names = sort.partition(" ")
+        tag, _, names = ("div " if plain else sort).partition(" ")
         named = f' {rng.choice(["class", "id"])}="{rng.choice(["-", " ", "_"]).join(names.split())}"' if names else ""
         return f'<{tag}{named} data-main="{main}">{inside}</{tag}>'
 
@@ -227,6 +261,7 @@ def labelled_pages(n: int = 220, seed: int = 5) -> list[str]:
         sort = rng.choice(OTHER[kind])
         if kind == "links":
             inside = "".join(f'<li><a href="/{word()}">{word()}</a></li>' for _ in range(rng.randint(2, 9)))
+            inside = rng.choice([inside, f"<ul>{inside}</ul>", inside.replace("<li>", " ").replace("</li>", "")])
         elif kind == "comments":
             reply = rng.choice(["div comment", "li comment", "article comment", "div reply"])
             inside = "".join(element(reply, f"<p>{sentences(4)}</p>", 0) for _ in range(rng.randint(1, 5)))
@@ -238,21 +273,30 @@ def labelled_pages(n: int = 220, seed: int = 5) -> list[str]:
             inside = rng.choice(["{}", "<p>{}</p>", "<h3>{}</h3>", "<div>{}</div>"]).format(sentences(4))
         return element(sort, inside, 0)
 
-    def article() -> str:
+    def article(wrapped: bool = True) -> str:
         blocks = [f"<h1>{sentences(1)[:-1]}</h1>"]
-        for _ in range(rng.choice([1, 2, 4, 8, 12])):
+        for _ in range(rng.choice([3, 4, 8, 12] if plain else [1, 2, 4, 8, 12])):
+            if rng.random() < 0.06:
+                blocks.append("<ul>" + "".join(f"<li><a href=/{word()}>{sentences(1)[:-1]}</a></li>" for _ in range(rng.randint(1, 4))) + "</ul>")
             shape = rng.choice(["<p>{}</p>"] * 6 + ["<p><b>{}<br>", "<h2>{}</h2>", "<ul><li>{}</li></ul>", "<blockquote>{}</blockquote>", "<pre>{}</pre>", "<div>{}</div>", "<table><tr><td>{}</td></tr></table>"])
             text = rng.choice([word(), sentences(1), sentences(6), sentences(6)])
+            if rng.random() < 0.2:
+                text = f"{sentences(1)[:-1]} <a href=/{word()}>{word()} {word()}</a> {text}"
             blocks.append(shape.format(text if rng.random() < 0.7 else text[:-1]))
-            if rng.random() < 0.08:
+            if rng.random() < 0.08 and not plain:
                 blocks.append(other(rng.choice(["links", "prose", "form"])))
-        return element(rng.choice(MAIN), "".join(blocks[rng.random() < 0.2 :]), 1)
+        inside = "".join(blocks[rng.random() < 0.2 :])
+        return element(rng.choice(MAIN), inside, 1) if wrapped else inside
 
     def page() -> str:
+        nonlocal plain
+        plain = rng.random() < 0.33
+        if plain and rng.random() < 0.3:
+            return f'<html data-main="1"><body>{article(False)}</body></html>'
         if rng.random() < 0.1:  # nothing but the article
             return f'<html data-main="1">{article()}</html>' if rng.random() < 0.5 else f'<p data-main="1">{sentences(9)}</p>'
-        before = [other(rng.choice(["links", "prose", "form"])) for _ in range(rng.randint(1, 4))]
-        after = [other(rng.choice(["links", "prose", "comments", "form"])) for _ in range(rng.randint(0, 3))]
+        before = [other(rng.choice(["links"] if plain else ["links", "prose", "form"])) for _ in range(rng.randint(1, 4))]
+        after = [other(rng.choice(["links", "form"] if plain else ["links", "prose", "comments", "form"])) for _ in range(rng.randint(0, 3))]
         inside = "".join([*before, article(), *after, other("footer")])
         return f"<html><body>{inside if rng.random() < 0.6 else f'<div class=page>{inside}</div>'}</body></html>"
 
