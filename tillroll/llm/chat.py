@@ -25,9 +25,9 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def token_estimate(text: Column) -> Column:
-    """Runs of letters or digits, and other marks, counted."""
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]"))
+def most_tokens(piece: Column) -> Column:
+    """The UTF-8 bytes of a formatted turn: no byte-level tokenizer makes more tokens of it."""
+    return F.octet_length(piece).cast("long")
 
 
 def chat_windows(
@@ -45,18 +45,22 @@ def chat_windows(
     ``max_tokens`` unless its system turn, or a single turn of over half of what the system
     turn and the history leave, is too long; such a turn gets a window of its own.
 
+    ``tokens`` counts a turn's tokens, with those of its template marks. Without it each
+    byte of the formatted turn counts as one, which fills windows less but never too much
+    in any script.
+
     A null text or role is empty; rows with a null ``conv_id`` form one conversation.
     Turns with the same number follow by role, then text, and repeated rows stay. Only a
     conversation's first turn can be its system turn. Other columns are ignored.
     """
-    count = token_estimate(F.col("text")) if tokens is None else tokens
-    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"), count.alias("tokens"))
+    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
+    piece = F.concat(F.lit(BEGIN), escape(role), F.lit(MIDDLE), escape(text), F.lit(END))
+    count = most_tokens(piece) if tokens is None else tokens
+    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), piece.alias("piece"), count.alias("tokens"))
     by_turn = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     so_far = by_turn.rowsBetween(Window.unboundedPreceding, 0)
     before = by_turn.rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("n", F.row_number().over(by_turn)).withColumn("system", F.expr("n = 1 and role = 'system'"))
-    piece = F.concat(F.lit(BEGIN), escape(F.col("role")), F.lit(MIDDLE), escape(F.col("text")), F.lit(END))
-    rows = rows.withColumn("piece", piece)
     rows = rows.withColumn("prompt", F.first(F.when(F.col("system"), F.struct("piece", "tokens"))).over(so_far))
     room = F.greatest(F.lit(max_tokens - history_tokens) - F.coalesce("prompt.tokens", F.lit(0)), F.lit(2))
     rows = rows.withColumn("half", F.floor(room / 2)).withColumn("long", F.expr("not system and tokens > half"))
