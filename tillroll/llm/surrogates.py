@@ -61,7 +61,7 @@ _NUMBER = re.compile(
 )
 #: Where a number may begin: trying the patterns above only there is several times faster.
 _NUMBER_START = re.compile(r"[+(\d](?<!\w.)(?=[\d .()-]{5})")
-_LOCAL, _DOMAIN = re.compile(r"[\w.+-]*[\w+-]$"), re.compile(r"[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
+_DOMAIN = re.compile(r"[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
 _SECRET = re.compile(
     r"(?i:\b(?:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key))[\"']?\s*[:=]\s*[\"']?(?P<value>[^\s\"',;]{8,})"
     r"|\b(?P<known>AKIA[0-9A-Z]{16}|gh[opsu]_\w{36})\b"
@@ -148,9 +148,11 @@ def find_entities(text: str | None) -> list[Entity]:
         return []
     found, at = [], text.find("@")
     while at >= 0:
-        local, domain = _LOCAL.search(text, max(0, at - 64), at), _DOMAIN.match(text, at + 1)
-        if local and domain:
-            found.append(Entity(local.start(), domain.end(), "email", text[local.start() : domain.end()].lower()))
+        start, domain = at, _DOMAIN.match(text, at + 1)
+        while domain and start and (text[start - 1].isalnum() or text[start - 1] in "_.+-"):
+            start -= 1
+        if domain and start < at and text[at - 1] != ".":
+            found.append(Entity(start, domain.end(), "email", text[start : domain.end()].lower()))
         at = text.find("@", at + 1)
     lower = text.lower()
     for m in _SECRET.finditer(text) if any(hint in lower for hint in _SECRET_HINTS) else ():
