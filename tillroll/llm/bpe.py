@@ -29,8 +29,8 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: A space that stands inside or at the end of a run of white space.
 _INNER_SPACE = regex.compile(r"\s (?:\s|$)", regex.V0)
 
-#: Encoded pieces that one Python worker remembers.
-REMEMBERED = 250_000
+#: Encoded pieces that one Python worker remembers, and the most characters of one: some 100 MB in all.
+REMEMBERED, LONGEST = 250_000, 64
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -65,12 +65,17 @@ class Vocabulary:
 
 
 class _Remembered(dict):
-    """Computes a missing value once; starts afresh when ``limit`` values are held."""
+    """Computes a missing value once; starts afresh when ``limit`` values are held.
+
+    Long keys, such as text without spaces, hardly come again and aren't kept.
+    """
 
     def __init__(self, compute: Callable, limit: int = REMEMBERED):
         self.compute, self.limit = compute, limit
 
     def __missing__(self, key):
+        if len(key) > LONGEST:
+            return self.compute(key)
         if len(self) >= self.limit:
             self.clear()
         value = self[key] = self.compute(key)
