@@ -42,7 +42,7 @@ def test_words_of_a_text_that_changes_language(model):
 
 def test_training_without_labels(documents):
     model = language.train(documents(["text", None]).withColumn("lang", F.lit(None).cast("string")))
-    assert model.identify(["text"]) == (["und"], [0.0], [0])
+    assert model.identify(["text"]) == (["und"], [0.0], [0], [1.0])
 
 
 def test_main_text_of_held_out_pages():

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,6 @@ from tillroll.llm.staging import bound_batches
 
 #: Most labelled texts of one language, and words of one text, that a model is fitted on.
 TEXTS_PER_LANGUAGE, WORDS_PER_TEXT = 150, 150
-#: Most languages a model tells apart: the most frequent ones.
-LANGUAGES = 200
 BUCKETS = 1 << 16
 #: Words of one chain. Longer texts are labelled chain by chain.
 CHAIN = 128
@@ -31,12 +29,21 @@ BLOCK = 1 << 19
 #: Longer runs of letters, as in scripts without spaces, are cut into words of about PIECE bytes.
 LONGEST, PIECE = 64, 48
 UNKNOWN = "und"
+#: A text is hardly in one of the model's languages if it has a smaller share of familiar letter
+#: trigrams than this, compared with the languages' own texts.
+FAMILIAR = 0.8
+_TRIGRAM_BITS = 20
 
-_LETTER = re.compile(r"[^\W\d_]")
+_MAYBE_LETTER = re.compile(r"[^\W\d_]")
 _P = 0x9E3779B97F4A7C15 | 1
 _PRIME = np.uint64(_P)
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; numerals such as ``½`` or ``②`` are none."""
+    return any(m[0].isalpha() for m in _MAYBE_LETTER.finditer(text))
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     """base ** 0, base ** 1, ... modulo 2 ** 64."""
     return np.cumprod(np.r_[np.uint64(1), np.full(n, np.uint64(base), np.uint64)], dtype=np.uint64)
@@ -94,6 +101,14 @@ def word_features(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return starts, np.stack(features, 1), trigrams, word[middle]
 
 
+def _trigrams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the byte trigrams within words, and a number of _TRIGRAM_BITS bits for each."""
+    inside, code = _IN_WORD[data], data.astype(np.uint32)
+    at = np.flatnonzero(inside[:-2] & inside[1:-1] & inside[2:]) if len(data) > 2 else np.zeros(0, int)
+    code = code[at] | code[at + 1] << np.uint32(8) | code[at + 2] << np.uint32(16)
+    return at, (code * np.uint32(2654435769)) >> np.uint32(32 - _TRIGRAM_BITS)
+
+
 def _emissions(weights: np.ndarray, features: np.ndarray, trigrams: np.ndarray, of: np.ndarray) -> np.ndarray:
     scores = weights[features[:, 0]]
     for column in features.T[1:]:
@@ -140,6 +155,9 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray
     transitions: np.ndarray
+    #: which letter trigrams the training texts have, and their share in a new text of these languages
+    seen: np.ndarray = field(default_factory=lambda: np.zeros(1 << _TRIGRAM_BITS, bool))
+    usual: float = 0.0
 
     def word_probabilities(self, text: str) -> tuple[list[str], np.ndarray]:
         """The words of a text in lower case, and each one's probability of every language."""
@@ -165,18 +183,22 @@ class LanguageModel:
         padded[chain, place % CHAIN], there[chain, place % CHAIN] = scores, True
         return text, marginals(padded, there, self.transitions)[0][chain, place % CHAIN]
 
-    def identify(self, texts: list[str | None]) -> tuple[list[str], list[float], list[int]]:
-        """Language, its share of the words, and changes of language, for each text."""
+    def identify(self, texts: list[str | None]) -> tuple[list[str], list[float], list[int], list[float]]:
+        """Language, its share of the words, changes of language, and share of familiar trigrams, for each text."""
         n, k = len(texts), len(self.languages)
-        sums, switches = np.zeros((n, k)), np.zeros(n, int)
+        sums, switches, trigrams = np.zeros((n, k)), np.zeros(n, int), np.zeros((2, n))
         group: list[tuple[int, np.ndarray]] = []
         held = 0
 
         def label() -> None:
             lengths = [len(x) + 1 for _, x in group]
             data = np.frombuffer(b" ".join([*(x.tobytes() for _, x in group), b""]), np.uint8)
-            text, found = self._label(data, np.cumsum([0, *lengths[:-1]]))
-            rows = np.array([i for i, _ in group])[text]
+            begins, owners = np.cumsum([0, *lengths[:-1]]), np.array([i for i, _ in group])
+            at, found = _trigrams(data)
+            of = owners[np.searchsorted(begins, at, "right") - 1]
+            trigrams[:] += np.bincount(of, minlength=n), np.bincount(of, self.seen[found], n)
+            text, found = self._label(data, begins)
+            rows = owners[text]
             for j in range(k):
                 sums[:, j] += np.bincount(rows, found[:, j], n)
             best = found.argmax(1)
@@ -184,7 +206,7 @@ class LanguageModel:
             switches[:] += np.bincount(rows[1:][changed], minlength=n)
 
         for i, text in enumerate(texts):
-            if not k or not text or not _LETTER.search(text):
+            if not k or not text or not has_letter(text):
                 continue
             data = np.frombuffer(text.lower().encode(), np.uint8)
             for a, b in _blocks(data):
@@ -201,6 +223,7 @@ class LanguageModel:
             [self.languages[j] if there else UNKNOWN for j, there in zip(best, known)],
             [min(1.0, sums[i, j] / total[i]) if known[i] else 0.0 for i, j in enumerate(best)],
             switches.tolist(),
+            np.where(trigrams[1] < self.usual * trigrams[0], trigrams[1] / np.maximum(self.usual * trigrams[0], 1e-9), 1.0).tolist(),
         )
 
 
@@ -285,17 +308,28 @@ def fit(texts: list[str], labels: list[str], rounds: int = 30, seed: int = 7) ->
         slope = changes - expected - 0.5 * transitions
         seen_changes += slope**2
         transitions += 0.3 * slope / np.sqrt(seen_changes)
-    return LanguageModel(languages, weights.astype(np.float32), transitions)
-
-
-def train(labelled: DataFrame) -> LanguageModel:
+    model = LanguageModel(languages, weights.astype(np.float32), transitions)
+    halves = [
+        np.concatenate([_trigrams(np.frombuffer(b" ".join(pieces[i]), np.uint8))[1] for i in half] or [np.zeros(0, np.uint32)])
+        for half in (order[: len(order) // 2], order[len(order) // 2 :])
+    ]
+    model.seen[halves[0]] = True
+    model.usual = float(model.seen[halves[1]].mean()) if len(halves[1]) else 0.0
+    model.seen[halves[1]] = True
+    return model
+
+
+def train(labelled: DataFrame, most_languages: int = 1000) -> LanguageModel:
     """Fits a model on ``text``, ``lang`` rows; rows with a null in either are passed over.
 
     The rows come from a random sample of at most about TEXTS_PER_LANGUAGE texts of each
-    language. Without labelled rows the model knows no language.
+    language. Without labelled rows the model knows no language. The model grows with the
+    number of languages; more than ``most_languages`` raise an error.
     """
     rows = labelled.where("text is not null and lang is not null and text rlike '\\\\p{L}'").select("text", "lang")
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    counts = rows.groupBy("lang").count().limit(most_languages + 1).collect()
+    if len(counts) > most_languages:
+        raise ValueError(f"over {most_languages} languages are labelled; raise most_languages if they are real")
     if not counts:
         return fit([], [])
     shares = {r["lang"]: min(1.0, TEXTS_PER_LANGUAGE / r["count"]) for r in counts}
@@ -308,23 +342,25 @@ def train(labelled: DataFrame) -> LanguageModel:
 
 
 def identify(text: Column, model: LanguageModel, df: DataFrame) -> Column:
-    """Struct of ``lang_pred``, ``score`` (0 to 1) and ``switches`` for every whole text.
+    """Struct of ``lang_pred``, ``score`` (0 to 1), ``switches`` and ``familiar`` for every whole text.
 
     A text that is null or has no letter gets ``und`` and 0. ``switches`` counts the
-    places where the most likely language changes from one word to the next.
+    places where the most likely language changes from one word to the next. ``familiar`` is 1
+    if the text has as many letter trigrams of the training texts as these share with each
+    other, and less if it has fewer; below FAMILIAR it is probably in another language.
     """
     bound_batches()
     shared = df.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang_pred:string,score:double,switches:long>")
+    @F.arrow_udf("struct<lang_pred:string,score:double,switches:long,familiar:double>")
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             # few texts at a time, so a batch isn't in memory twice
             parts = [shared.value.identify(batch[i : i + 500].to_pylist()) for i in range(0, len(batch), 500)]
-            names, scores, switches = ([x for part in parts for x in part[i]] for i in range(3))
+            names, scores, switches, familiar = ([x for part in parts for x in part[i]] for i in range(4))
             yield pa.StructArray.from_arrays(
-                [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(switches, pa.int64())],
-                ["lang_pred", "score", "switches"],
+                [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(switches, pa.int64()), pa.array(familiar, pa.float64())],
+                ["lang_pred", "score", "switches", "familiar"],
             )
 
     return found(text)
