@@ -18,13 +18,15 @@ from tillroll.llm.staging import staged
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps documents with text in a language that the labelled documents are written in.
 
-    If no document has a label, every text with a letter stays.
+    Texts that look like none of these languages go, as do null texts and those without
+    letters. If no document has a label, every text with a letter stays.
     """
     model = language.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", language.identify(F.col("text"), model, docs))
-    return found.where(F.col("_found.lang_pred") != language.UNKNOWN).drop("_found")
+    known = (F.col("_found.lang_pred") != language.UNKNOWN) & (F.col("_found.familiar") >= language.FAMILIAR)
+    return found.where(known).select(docs.columns)
 
 
 def _one_of_each(docs: DataFrame, grouped: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
