@@ -470,6 +470,42 @@ SELECT invoice_no, stock_code, customer_id, invoice_date, quantity, i AS sale_in
   q AS sale_quantity, date_diff('day', CAST(d AS DATE), CAST(invoice_date AS DATE)) AS days_to_cancel
 FROM j WHERE nth = 1"""
 
+TIME_TO_NEXT_PURCHASE_SQL = _with(MAIN_CTE, CUSTOMER_LINES_CTE) + f"""
+, d AS (SELECT DISTINCT {_k('customer_id')} AS c, CAST(invoice_date AS DATE) AS day FROM cust WHERE invoice_date IS NOT NULL),
+a AS (
+  SELECT lead(day) OVER (PARTITION BY c ORDER BY day) AS next, day, (SELECT max(day) FROM d) AS latest FROM d),
+l AS (SELECT coalesce(next, latest) - day AS days, next IS NOT NULL AS returned FROM a),
+r AS (
+  SELECT x.days, (SELECT count(*) FROM l y WHERE y.days >= x.days) AS at_risk, count(*) AS returns
+  FROM l x WHERE returned GROUP BY x.days)
+SELECT CAST(days AS INTEGER) AS days, at_risk, returns, product(1 - returns / at_risk) OVER (ORDER BY days) AS share_away FROM r"""
+
+PURCHASE_SEQUENCES_SQL = _with(MAIN_CTE, MERCH_CTE) + f"""
+, l AS (
+  SELECT DISTINCT {_k('customer_id')} AS c, {_k('stock_code')} AS p, CAST(invoice_date AS DATE) AS d FROM merch
+  WHERE quantity > 0 AND unit_price > 0 AND customer_id IS NOT NULL AND invoice_date IS NOT NULL),
+n AS (SELECT count(DISTINCT c) AS customers FROM l),
+f AS (SELECT l.* FROM l JOIN (SELECT p FROM l, n GROUP BY p HAVING count(DISTINCT c) * 10 >= max(customers)) USING (p)),
+two AS (SELECT x.c, x.p AS a, y.p AS b, min(y.d) AS d FROM f x JOIN f y ON x.c = y.c AND x.d < y.d GROUP BY ALL),
+three AS (SELECT DISTINCT two.c, a, b, f.p AS z FROM two JOIN f ON f.c = two.c AND f.d > two.d),
+s AS (SELECT a, b, NULL AS z, count(*) AS k FROM two GROUP BY a, b UNION ALL SELECT a, b, z, count(*) FROM three GROUP BY a, b, z)
+SELECT a AS first_code, b AS second_code, z AS third_code, k AS customer_count, k / customers AS support
+FROM s, n WHERE k * 10 >= customers"""
+
+PRODUCT_NAME_HISTORY_SQL = _with(MAIN_CTE, MERCH_CTE) + f"""
+, l AS (
+  SELECT {_k('stock_code')} AS p, {_k('description')} AS name, CAST(date_trunc('month', invoice_date) AS DATE) AS m,
+    quantity, quantity * unit_price AS revenue
+  FROM merch WHERE invoice_date IS NOT NULL),
+c AS (SELECT p, m, name, count(*) AS n FROM l WHERE name IS NOT NULL GROUP BY ALL),
+t AS (SELECT p, m, name FROM c QUALIFY row_number() OVER (PARTITION BY p, m ORDER BY n DESC, name) = 1),
+b AS (SELECT * FROM t QUALIFY name IS DISTINCT FROM lag(name) OVER (PARTITION BY p ORDER BY m)),
+h AS (SELECT p, name, m AS begins, lead(m) OVER (PARTITION BY p ORDER BY m) AS ends, row_number() OVER (PARTITION BY p ORDER BY m) = 1 AS first FROM b)
+SELECT l.p AS stock_code, h.name AS product_name, begins AS valid_from, CAST(ends - 1 AS DATE) AS valid_to, count(*) AS line_count,
+  CAST(sum(coalesce(quantity, 0)) AS BIGINT) AS total_quantity, CAST(sum(coalesce(revenue, 0)) AS DECIMAL(18,2)) AS total_revenue
+FROM l LEFT JOIN h ON l.p = h.p AND (l.m >= begins OR first) AND (l.m < ends OR ends IS NULL)
+GROUP BY ALL"""
+
 PRODUCTS_BOUGHT_TOGETHER_SQL = _with(MAIN_CTE, MERCH_CTE) + f"""
 , l AS (SELECT {_k('invoice_no')} AS o, {_k('stock_code')} AS p, stock_code FROM merch WHERE quantity > 0 AND unit_price > 0),
 n AS (SELECT count(DISTINCT o) AS orders FROM l),
@@ -483,6 +519,9 @@ FROM t JOIN k ka ON ka.p = t.a JOIN k kb ON kb.p = t.b, n WHERE together * 100 >
 ORACLE_SQL: dict[str, str] = {
     "cancellation_matches": CANCELLATION_MATCHES_SQL,
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "time_to_next_purchase": TIME_TO_NEXT_PURCHASE_SQL,
+    "purchase_sequences": PURCHASE_SEQUENCES_SQL,
+    "product_name_history": PRODUCT_NAME_HISTORY_SQL,
     "silver_fact_main": DEDUPED_LINES_SQL,
     "table_full_refresh": DEDUPED_LINES_SQL,
     "valid_sale_lines": VALID_SALE_LINES_SQL,

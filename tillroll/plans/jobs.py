@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tillroll.config import Rules
 from tillroll.functions.rules import is_customer_line, is_merchandise, is_valid_sale
-from tillroll.operators import analytics, deliveries, dimensions, facts, marts, purchases, quality, recommendations, reports
+from tillroll.operators import (
+    analytics, deliveries, dimensions, facts, habits, marts, name_history, purchases, quality, recommendations, reports, rolling
+)
 from tillroll.operators.dedup import duplicate_groups
 from tillroll.plans import builds, erasure, incremental, layer_update, refresh
 from tillroll.plans.context import JobContext
@@ -301,6 +303,33 @@ def product_recommendations(spark: SparkSession, source: str) -> DataFrame:
     return recommendations.recommend(ctx.warehouse.replace(lines, "silver", "merchandise_sales"), count=10)
 
 
+def time_to_next_purchase(spark: SparkSession, source: str) -> DataFrame:
+    """How many customers are still away after so many days."""
+    return habits.time_to_next_purchase(marts.customer_lines(JobContext(spark, source, job="time_to_next_purchase").main(where=is_customer_line())))
+
+
+def purchase_sequences(spark: SparkSession, source: str) -> DataFrame:
+    """Products that a tenth of all customers buy one after the other."""
+    ctx = JobContext(spark, source, job="purchase_sequences")
+    lines = ctx.main(where=is_merchandise(ctx.rules) & is_valid_sale())
+    return habits.purchase_sequences(ctx.warehouse.replace(lines, "silver", "merchandise_sales"))
+
+
+def product_name_history(spark: SparkSession, source: str) -> DataFrame:
+    """Each product's names with their dates, and its sales under them; also stores the lines with their names."""
+    ctx = JobContext(spark, source, job="product_name_history")
+    merch = ctx.warehouse.replace(_merch(ctx), "silver", "merchandise_lines")
+    months = ctx.warehouse.replace(name_history.names_by_month(merch), "silver", "product_months")
+    ctx.warehouse.replace(name_history.lines_with_names(merch, months), "silver", "lines_with_names")
+    return ctx.warehouse.replace(name_history.name_history(months), "silver", "product_name_history")
+
+
+def rolling_sales_metrics(spark: SparkSession, source: str) -> DataFrame:
+    """Sales over the last 7, 30 and 90 days of every date, from stored daily summaries."""
+    ctx = JobContext(spark, source, job="rolling_sales_metrics")
+    return rolling.rolling_metrics(ctx.warehouse.replace(rolling.daily_summaries(_merch(ctx)), "gold", "daily_summaries"))
+
+
 def _parsed_export(ctx: JobContext) -> DataFrame:
     parsed = export_csv.parse_export_lines(ctx.table("export_csv_lines"), ctx.rules)
     return ctx.warehouse.replace(parsed, "bronze", "parsed_export_lines")
