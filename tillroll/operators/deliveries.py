@@ -11,7 +11,7 @@ from tillroll.functions.rules import is_merchandise
 from tillroll.functions.text import key
 from tillroll.operators.dedup import group_keys
 from tillroll.operators.keys import broadcast_if_small
-from tillroll.schemas import MONEY
+from tillroll.schemas import MONEY, RAW_COLUMNS, TEXT_COLUMNS
 
 
 def _with_delivery(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -66,3 +66,30 @@ def revenue_restatement(loaded: DataFrame, deliveries: DataFrame, rules: Rules =
         F.col("revenue").cast(MONEY).alias("revenue"),
         F.sum("revenue").over(so_far).cast(MONEY).alias("revenue_to_date"),
     )
+
+
+def export_drift(parsed: DataFrame, files: DataFrame) -> DataFrame:
+    """How each export file's columns differ from the earlier files of its folder.
+
+    ``parsed`` has the parsed export lines, of which the good ones count; ``files`` has a
+    ``file_name`` for every file, also those without lines. ``null_share`` is the share of
+    lines without a value, ``new_share`` that of the values which no earlier file has.
+    """
+    value = lambda c: (key(c) if c in TEXT_COLUMNS else F.col(c).cast("string")).alias("value")
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), value(c)) for c in RAW_COLUMNS]))
+    good = parsed.where("reason is null").select("file_name", cells.alias("cell")).select("file_name", "cell.*")
+    held = good.groupBy("file_name", "column_name", "value").agg(F.count(F.lit(1)).alias("lines"))
+    # one row for each file that has the value
+    same = Window.partitionBy(F.regexp_extract("file_name", "(?s)^(.*/)?", 1), "column_name", "value")
+    held = held.withColumn("is_new", F.min("file_name").over(same) == F.col("file_name"))
+    empty = files.select("file_name").distinct().select(
+        "file_name", F.explode(F.array(*map(F.lit, RAW_COLUMNS))).alias("column_name"), F.lit(None).cast("string").alias("value"),
+        F.lit(0).cast("bigint").alias("lines"), F.lit(False).alias("is_new"),
+    )
+    lines, filled = F.sum("lines"), F.sum(F.when(F.col("value").isNotNull(), F.col("lines")).otherwise(0))
+    share = lambda part, whole: F.when(whole > 0, part / whole)
+    return held.unionByName(empty).groupBy("file_name", "column_name").agg(
+        lines.alias("line_count"),
+        share(lines - filled, lines).alias("null_share"),
+        share(F.sum(F.when(F.col("value").isNotNull() & F.col("is_new"), F.col("lines")).otherwise(0)), filled).alias("new_share"),
+    )

@@ -516,7 +516,32 @@ SELECT ka.code AS stock_code, kb.code AS other_code, together AS orders_together
   (together / ka.bought) / (kb.bought / orders) AS lift
 FROM t JOIN k ka ON ka.p = t.a JOIN k kb ON kb.p = t.b, n WHERE together * 100 >= orders"""
 
+SIMILAR_PRODUCT_NAMES_SQL = _with(MAIN_CTE, MERCH_CTE) + f""",
+named AS (SELECT {_k('description')} AS name, {_k('stock_code')} AS code, count(*) AS lines FROM merch WHERE description IS NOT NULL GROUP BY ALL),
+names AS (SELECT name, sum(lines) AS lines, list(code) AS codes FROM named GROUP BY name),
+grams AS (SELECT DISTINCT name, substr(name, CAST(i AS INTEGER), 3) AS gram FROM names, LATERAL (SELECT unnest(range(1, length(name) - 1)) AS i)),
+sizes AS (SELECT name, count(*) AS n FROM grams GROUP BY name),
+pairs AS (SELECT a.name AS a, b.name AS b, count(*) AS both_have FROM grams a JOIN grams b ON a.gram = b.gram AND a.name < b.name GROUP BY ALL)
+SELECT a AS product_name, b AS other_name, both_have / (x.n + y.n - both_have) AS similarity,
+       CAST(p.lines AS BIGINT) AS product_lines, CAST(o.lines AS BIGINT) AS other_lines, len(list_intersect(p.codes, o.codes)) AS shared_codes
+FROM pairs JOIN sizes x ON x.name = a JOIN sizes y ON y.name = b JOIN names p ON p.name = a JOIN names o ON o.name = b
+WHERE 10 * both_have >= 8 * (x.n + y.n - both_have)"""
+
+
+SALES_LOOKUP_TABLE_SQL = _with(MAIN_CTE, VALID_CTE) + f""",
+codes AS (SELECT {_k('stock_code')} AS c, {_k('description')} AS d, min(stock_code) AS stock_code, min(description) AS product_name FROM main GROUP BY ALL),
+customers AS (SELECT {_k('customer_id')} AS u, min(customer_id) AS customer_id FROM main GROUP BY ALL),
+countries AS (SELECT {_k('country')} AS n, min(country) AS country_name FROM main GROUP BY ALL)
+SELECT {_k('invoice_no')} AS invoice_no, CAST(invoice_date AS DATE) AS full_date, codes.stock_code, product_name, customers.customer_id,
+       country_name, quantity, CAST(unit_price AS DECIMAL(18,2)) AS unit_price, CAST(quantity * unit_price AS DECIMAL(18,2)) AS line_revenue
+FROM valid JOIN codes ON {_k('valid.stock_code')} = c AND {_k('description')} = d
+JOIN countries ON {_k('country')} = n LEFT JOIN customers ON {_k('valid.customer_id')} = u
+WHERE invoice_date IS NOT NULL"""
+
+
 ORACLE_SQL: dict[str, str] = {
+    "similar_product_names": SIMILAR_PRODUCT_NAMES_SQL,
+    "sales_lookup_table": SALES_LOOKUP_TABLE_SQL,
     "cancellation_matches": CANCELLATION_MATCHES_SQL,
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "time_to_next_purchase": TIME_TO_NEXT_PURCHASE_SQL,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.config import Rules
 from tillroll.functions.rules import is_customer_line, is_merchandise, is_valid_sale
 from tillroll.operators import (
-    analytics, deliveries, dimensions, facts, habits, marts, name_history, purchases, quality, recommendations, reports, rolling
+    analytics, deliveries, dimensions, facts, habits, lookup, marts, name_history, purchases, quality, recommendations, reports, returns, rolling, similar_names
 )
 from tillroll.operators.dedup import duplicate_groups
 from tillroll.plans import builds, erasure, incremental, layer_update, refresh
@@ -330,6 +330,37 @@ def rolling_sales_metrics(spark: SparkSession, source: str) -> DataFrame:
     return rolling.rolling_metrics(ctx.warehouse.replace(rolling.daily_summaries(_merch(ctx)), "gold", "daily_summaries"))
 
 
+def similar_product_names(spark: SparkSession, source: str) -> DataFrame:
+    """Pairs of product names that are probably one name respelt."""
+    ctx = JobContext(spark, source, job="similar_product_names")
+    named = ctx.warehouse.replace(similar_names.names_and_codes(_merch(ctx)), "silver", "product_names")
+    return similar_names.similar_names(named, percent=80)
+
+
+def net_sales_monthly(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly merchandise sales less what was sent back later."""
+    ctx = JobContext(spark, source, job="net_sales_monthly")
+    mart = returns.net_sales_monthly(ctx.main(), ctx.rules)
+    return ctx.warehouse.replace(mart, "gold", "net_sales_monthly", one_file=True, sort_by=["year_month"])
+
+
+def sales_lookup_table(spark: SparkSession, source: str) -> DataFrame:
+    """The sales fact with names for its keys, stored for reads of one customer or country."""
+    ctx = JobContext(spark, source, job="sales_lookup_table")
+    star = _star(ctx)
+    dims = [star[name] for name in ("dim_product", "dim_customer", "dim_country", "dim_date")]
+    rows = facts.sales_fact_rows(star["fact_main"], *dims, ctx.created_at)
+    fact = builds.publish_fact(ctx.warehouse, rows)
+    wide = lookup.sales_lookup(fact, *dims)
+    return ctx.warehouse.replace(wide, "gold", "sales_lookup", range_by=lookup.LAYOUT, sort_by=lookup.LAYOUT).select(*lookup.LOOKUP_COLUMNS)
+
+
+def export_drift(spark: SparkSession, source: str) -> DataFrame:
+    """How each export file's columns differ from earlier files of its folder."""
+    ctx = JobContext(spark, source, job="export_drift")
+    return deliveries.export_drift(_parsed_export(ctx), ctx.table("export_csv_lines"))
+
+
 def _parsed_export(ctx: JobContext) -> DataFrame:
     parsed = export_csv.parse_export_lines(ctx.table("export_csv_lines"), ctx.rules)
     return ctx.warehouse.replace(parsed, "bronze", "parsed_export_lines")
