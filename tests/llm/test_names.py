@@ -36,3 +36,19 @@ def test_many_persons_with_one_surname_have_different_names(documents):
     givens = [name for name in surrogates.given_names.FEMALE if name.isascii()][:120]
     found = surrogates.pseudonymise(documents([f"so {name} Weber" for name in givens]), "key").collect()
     assert len({r["text"] for r in found}) == len(givens)
+
+
+# made up for the test: nobody's names
+def test_all_mentions_of_a_person_get_the_same_names():
+    text = "Anna Schmidt came. Later Anna left with Peter Weber; Anna and SCHMIDT. Anna Weber: Anna"
+    new, _ = surrogates.replace_entities(text, "key")
+    one, other = (surrogates.surrogate("key", "name", name).split() for name in ("Anna Schmidt", "Anna Weber"))
+    assert new.startswith(f"{' '.join(one)} came. Later {one[0]} left") and new.endswith(f"{' '.join(other)}: {other[0]}")
+
+
+def test_capitals_and_surnames_first():
+    text = "Signed: ANNA SCHMIDT\nWeber, Peter\nIn Paris, Anna said: RED ALERT"
+    assert [text[e.start : e.end] for e in surrogates.find_entities(text)][:2] == ["ANNA SCHMIDT", "Weber, Peter"]
+    new, _ = surrogates.replace_entities(text, "key")
+    given, family = surrogates.surrogate("key", "name", "Peter Weber").split()
+    assert f"\n{family}, {given}\nIn Paris, " in new and surrogates.surrogate("key", "name", "Anna Schmidt").upper() in new

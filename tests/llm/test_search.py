@@ -65,3 +65,17 @@ def test_longest_rule_wins(spark, rules):
     assert len(found) == len(URLS) * 2
     for row in found:
         assert tuple(row)[1:] == _plain((URLS * 2)[row["page_id"]], rules)
+
+
+def test_rules_are_found_from_any_range(spark):
+    hosts = [f"{a}.{b}.com" for a in "abcdef" for b in "stuvwx"]
+    rules = [(f"{host}/", "block") for host in hosts[::3]] + [("com/", "allow"), ("t.com/x", "block"), ("a.s.com/x/y", "allow")]
+    urls = [f"http://{sub}{host}/{path}" for host in hosts for sub in ("", "www.") for path in ("", "x", "x/y/z")] + ["http://a.s.com/x"] * 300
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "40")
+        found = judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), spark.createDataFrame(rules, "rule string, verdict string")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(found) == len(urls)
+    assert all(tuple(row)[1:] == _plain(urls[row["page_id"]], rules) for row in found)

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import ipaddress
 import re
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -53,21 +55,31 @@ _CAPITALISED = re.compile(rf"(?<!\w){_PART}(?:-{_PART})*+(?!\w)")
 _TOKEN = rf"(?:{_PART}(?:-{_PART})*+(?!\w)\.?|[{_UPPER}]\.)"
 _ROW = re.compile(rf"(?<!\w){_TOKEN}(?:[ \xa0](?:(?:von|van|der|den|de|del|della|di|da|do|dos|du|la|le|zu|zur|bin|ibn|al|el|ter|ten)[ \xa0]){{0,3}}{_TOKEN})++")
 _IN_ROW = re.compile(rf"(?<!\S){_TOKEN}")
+#: "ANNA WEBER"
+_CAPITALS = re.compile(rf"(?<!\w)([{_UPPER}]{{2,}}+) ([{_UPPER}]{{2,}}+(?:-[{_UPPER}]{{2,}}+)*+)(?!\w)")
+#: "Weber, Anna" as a line or an entry of its own
+_TURNED = re.compile(rf"(?m)(?:^|[:;])[ \t]*({_PART}(?:-{_PART})*+), ({_PART}(?:-{_PART})*+)(?=[ \t\r]*(?:$|;))")
 _NUMBER = re.compile(
-    r"(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\w))"
+    r"(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}"
+    r"|0\d{2,4}[ /-]\d{5,8}|[2-9]\d\d(?: [2-9]\d\d |\.[2-9]\d\d\.)\d{4})(?!\w|\.\d))"
     r"|(?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
-    r"|(?P<card>(?<!\w)(?:\d{13,19}|\d{4}([ -])\d{4}\5\d{4}\5\d{4})(?!\w))"
+    r"|(?P<card>(?<!\w)(?:\d{13,19}|\d{4}([ -])\d{4}\5\d{4}\5\d{4}|3[47]\d\d([ -])\d{6}\6\d{5})(?!\w))"
 )
 #: Where a number may begin: trying the patterns above only there is several times faster.
-_NUMBER_START = re.compile(r"[+(\d](?<!\w.)(?=[\d .()-]{5})")
+_NUMBER_START = re.compile(r"[+(\d](?<!\w.)(?=[\d .()/-]{5})")
+#: Bank accounts (IBAN), alone or in groups of four.
+_ACCOUNT = re.compile(r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
+_IPV6 = re.compile(r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:])")
 _DOMAIN = re.compile(r"[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
 _SECRET = re.compile(
     r"(?i:\b(?:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key))[\"']?\s*[:=]\s*[\"']?(?P<value>[^\s\"',;]{8,})"
     r"|\b(?P<known>AKIA[0-9A-Z]{16}|gh[opsu]_\w{36})\b"
+    r"|\b(?i:bearer)\s+(?P<bearer>[\w.~+/-]{16,}+=*)"
+    r"|-----BEGIN [A-Z ]*PRIVATE KEY-----(?P<pem>(?:\s*[A-Za-z0-9+/=]{16,}+)+(?:\s+[A-Za-z0-9+/=]+(?=\s*-----END))?)"
 )
 #: Every secret that is found has one of these in it or before it.
-_SECRET_HINTS = ("token", "secret", "passw", "key", "akia", "gho_", "ghp_", "ghs_", "ghu_")
+_SECRET_HINTS = ("token", "secret", "passw", "key", "akia", "gho_", "ghp_", "ghs_", "ghu_", "bearer")
 
 
 def _replaceable(text: str) -> int:
@@ -90,6 +102,24 @@ def _luhn(digits: str) -> int:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10
 
 
+def _account(text: str) -> str:
+    """The beginning of ``text``, cut between groups, that is a valid account number; else empty."""
+    while text:
+        digits = text.replace(" ", "")
+        if 15 <= len(digits) < 35 and int("".join(str(int(c, 36)) for c in digits[4:] + digits[:4])) % 97 == 1:
+            return text
+        text = text.rpartition(" ")[0]
+    return ""
+
+
+def _is_ipv6(text: str) -> bool:
+    """Whether it is such an address; names such as "abc::def" in source code aren't."""
+    try:
+        return bool(ipaddress.IPv6Address(text)) and any(map(str.isdigit, text)) and text.strip(":").count(":") > 1
+    except ValueError:
+        return False
+
+
 def _numbers(text: str) -> Iterator[re.Match]:
     """What ``_NUMBER.finditer`` finds."""
     end = 0
@@ -137,10 +167,38 @@ def _names(row: re.Match) -> Iterator[Entity]:
             i += 1
 
 
+def _listed_names(text: str) -> Iterator[Entity]:
+    """Names in capitals, and names with the surname first, if the given name is known."""
+    for m in _CAPITALS.finditer(text):
+        if m[1].capitalize() in _GENDER:
+            yield Entity(*m.span(), "name", f"{m[1].capitalize()} {m[2].title()}")
+    for m in _TURNED.finditer(text):
+        if m[2].partition("-")[0] in _GENDER:
+            yield Entity(m.start(1), m.end(), "name", f"{m[2]} {m[1]}")
+
+
+def _later_mentions(text: str, names: list[Entity]) -> Iterator[Entity]:
+    """Surnames and given names of ``names`` wherever they stand in the text.
+
+    A given name alone ("given") means the person of that name who was last named in full,
+    and has that person's full name as its value.
+    """
+    surnames = {name.value.rpartition(" ")[2] for name in names}
+    persons = defaultdict(list)
+    for name in sorted(names):
+        if name.kind == "name":
+            persons[name.value.partition(" ")[0]].append(name)
+    for m in _CAPITALISED.finditer(text):
+        if m[0] in surnames:
+            yield Entity(*m.span(), "surname", m[0])
+        elif same := persons.get(m[0]):
+            yield Entity(*m.span(), "given", same[max(bisect(same, m.span()) - 1, 0)].value)
+
+
 def find_entities(text: str | None) -> list[Entity]:
-    """E-mail and IPv4 addresses, phone, card and social security numbers, secrets and names.
+    """E-mail and IP addresses, phone, account, card and social security numbers, secrets and names.
 
-    Persons are found by a title or a known given name before the surname; the surname is
+    Persons are found by a title or a known given name beside the surname; either name is
     then found everywhere in the text.
     Entities come in order and don't overlap. Card numbers need a right checksum.
     """
@@ -156,7 +214,7 @@ def find_entities(text: str | None) -> list[Entity]:
         at = text.find("@", at + 1)
     lower = text.lower()
     for m in _SECRET.finditer(text) if any(hint in lower for hint in _SECRET_HINTS) else ():
-        group = "value" if m["value"] else "known"
+        group = m.lastgroup
         # a few signs again and again, as in "********", hide a secret or draw a line
         if _replaceable(m[group]) or len(set(m[group])) > 3:
             found.append(Entity(*m.span(group), "secret", m[group]))
@@ -170,10 +228,14 @@ def find_entities(text: str | None) -> list[Entity]:
         }
         if fits[kind]:
             found.append(Entity(*m.span(), kind, m[0] if kind == "ip" else digits))
-    if names := [name for row in _ROW.finditer(text) for name in _names(row)]:
+    for m in _ACCOUNT.finditer(text):
+        if account := _account(m[0]):
+            found.append(Entity(m.start(), m.start() + len(account), "account", account.replace(" ", "")))
+    if text.count(":") > 1:
+        found += [Entity(*m.span(), "ip", m[0].lower()) for m in _IPV6.finditer(text) if _is_ipv6(m[0])]
+    if names := [*(name for row in _ROW.finditer(text) for name in _names(row)), *_listed_names(text)]:
         found += names
-        surnames = {name.value.rpartition(" ")[2] for name in names}
-        found += [Entity(*m.span(), "surname", m[0]) for m in _CAPITALISED.finditer(text) if m[0] in surnames]
+        found += _later_mentions(text, names)
     found.sort(key=lambda e: (e.start, -e.end))
     kept: list[Entity] = []
     for entity in found:
@@ -212,6 +274,11 @@ def surrogate(key: str, kind: str, value: str, attempt: int = 0) -> str:
     if kind == "email":
         local = value.partition("@")[0]
         return f"{draw.like(local)}@{''.join(draw.of(SYLLABLES['latin']) for _ in range(5))}.example.{draw.of(['com', 'net', 'org'])}"
+    if kind == "ip" and ":" in value:  # from the range for examples
+        return str(ipaddress.IPv6Address((0x20010DB8 << 96) + draw.below(1 << 96)))
+    if kind == "account":
+        body = draw.like(value[4:])
+        return f"{value[:2]}{98 - int(''.join(str(int(c, 36)) for c in f'{body}{value[:2]}00')) % 97:02d}{body}"
     if kind == "ip":  # from the range that no host on the internet has
         return str(ipaddress.IPv4Address((240 << 24) + draw.below((15 << 24) - 1) + 1))
     if kind == "card":
@@ -219,7 +286,10 @@ def surrogate(key: str, kind: str, value: str, attempt: int = 0) -> str:
         return next(body + d for d in "0123456789" if not _luhn(body + d))
     if kind == "phone":
         country = len(value) - 10 if len(value) > 10 else 0
-        return value[:country] + draw.of("23456789") + "".join(draw.of("0123456789") for _ in value[country + 1 :])
+        if value[0] == "0":  # an area code
+            country = 1
+        # area codes and what follows them don't begin with 0 or 1
+        return value[:country] + "".join(draw.of("23456789" if i in (0, 3) else "0123456789") for i in range(len(value) - country))
     if kind == "ssn":  # numbers that begin with 9 are never issued
         return "9" + "".join(draw.of("0123456789") for _ in value[1:])
     if kind == "secret":
@@ -240,10 +310,13 @@ def surrogate(key: str, kind: str, value: str, attempt: int = 0) -> str:
 
 def _written_like(original: str, kind: str, value: str) -> str:
     """A surrogate's value with the punctuation and letter case of the entity it replaces."""
-    if kind in ("card", "phone", "ssn"):
-        digits = iter(value)
-        return re.sub(r"\d", lambda _: next(digits), original)
-    return value.upper() if kind == "email" and original.isupper() else value
+    if kind in ("card", "phone", "ssn", "account"):
+        signs = iter(value)
+        return re.sub("[0-9A-Z]", lambda _: next(signs), original)
+    if kind == "name" and "," in original:
+        given, _, family = value.rpartition(" ")
+        return f"{family}, {given}"
+    return value.upper() if kind in ("email", "name") and original.isupper() else value
 
 
 @lru_cache(maxsize=10_000)
@@ -255,8 +328,11 @@ def replace_entities(text: str | None, key: str, attempts: dict[tuple[str, str],
     """The text with surrogates, and the entities of the new text."""
     parts, done, length, new = [], 0, 0, []
     for e in find_entities(text):
-        attempt = (attempts or {}).get((e.kind, e.value), 0)
-        value = surrogate(key, e.kind, e.value, attempt) if attempt else _first_surrogate(key, e.kind, e.value)
+        kind = "name" if e.kind == "given" else e.kind
+        attempt = (attempts or {}).get((kind, e.value), 0)
+        value = surrogate(key, kind, e.value, attempt) if attempt else _first_surrogate(key, kind, e.value)
+        if e.kind == "given":
+            value = value.rpartition(" ")[0]
         surname = e.value.rpartition(" ")[2]
         if e.kind == "name" and (taken := (attempts or {}).get(("surname", surname), 0)):
             value = f"{value.rpartition(' ')[0]} {surrogate(key, 'surname', surname, taken)}"
@@ -270,7 +346,9 @@ def replace_entities(text: str | None, key: str, attempts: dict[tuple[str, str],
 
 def _compared(entities: list[Entity]) -> set[tuple[str, str]]:
     """Kinds and values that need a surrogate of their own; a name's surname is one too."""
-    return {(e.kind, e.value) for e in entities} | {("surname", e.value.rpartition(" ")[2]) for e in entities if e.kind == "name"}
+    persons = {e.value for e in entities if e.kind in ("name", "given")}
+    others = {(e.kind, e.value) for e in entities if e.kind not in ("name", "given")}
+    return others | {("name", person) for person in persons} | {("surname", person.rpartition(" ")[2]) for person in persons}
 
 
 _ENTITIES = "array<struct<kind:string,value:string>>"

@@ -37,18 +37,26 @@ def _sweep(points: DataFrame, spans: DataFrame, by: str, at: str, value: str) ->
     """Adds to each point the value of the innermost span around its ``at``, within its ``by``.
 
     ``spans`` has ``by``, ``at`` (the common beginning of what it covers), ``value`` and
-    ``outer``, the value of the span around it. Points of one ``by`` are dealt by their
-    ``row`` over as many sweeps as the session has shuffle partitions; each sweep gets all
-    its spans.
+    ``outer``, the value of the span around it. Points and the ends of spans are cut into
+    ranges of their common order, points with the same ``at`` also by their ``row``. Each
+    range is swept on its own, beginning with what the ranges before it left open.
     """
-    sweeps = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     begins = spans.select(by, F.col(at).alias("_at"), F.col(value).alias("_value"))
     ends = spans.select(by, F.concat(F.col(at), F.lit(_AFTER)).alias("_at"), F.col("outer").alias("_value"))
-    bounds = begins.unionByName(ends).withColumn("_sweep", F.explode(F.sequence(F.lit(0), F.lit(sweeps - 1))))
-    dealt = points.withColumn("_sweep", F.pmod(F.xxhash64("row"), F.lit(sweeps)).cast("int"))
-    met = dealt.withColumn("_at", F.col(at)).withColumn("_point", F.lit(True)).unionByName(bounds, allowMissingColumns=True)
-    before = Window.partitionBy(by, "_sweep").orderBy("_at", F.asc_nulls_first("_point")).rowsBetween(Window.unboundedPreceding, 0)
-    return met.withColumn(value, F.last("_value", True).over(before)).where("_point").drop("_sweep", "_at", "_point", "_value")
+    bounds = begins.unionByName(ends).select(by, "_at", F.struct(F.col(by).alias("within"), "_value").alias("_open"))
+    met = points.withColumns({"_at": F.col(at), "_point": F.lit(True)}).unionByName(bounds, allowMissingColumns=True)
+    order = [F.col(by), F.col("_at"), F.asc_nulls_first("_point")]
+    ranges = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = staged(met.repartitionByRange(ranges, *order, "row").withColumn("_range", F.spark_partition_id()), "sweep")
+
+    last = F.max_by("_open", F.when(F.col("_open").isNotNull(), F.struct(by, "_at")))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # one row for each range
+    left_open = met.groupBy("_range").agg(last.alias("_last")).select("_range", F.last("_last", True).over(earlier).alias("_before"))
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    swept = met.withColumn("_open", F.last("_open", True).over(so_far)).where("_point").join(F.broadcast(left_open), "_range")
+    found = F.coalesce("_open", "_before")
+    return swept.withColumn(value, F.when(found["within"] == F.col(by), found["_value"])).drop("_range", "_at", "_point", "_open", "_before")
 
 
 def _host_spans(rules: DataFrame) -> DataFrame:
@@ -61,7 +69,7 @@ def _host_spans(rules: DataFrame) -> DataFrame:
     stacks = parts.join(known, "part").groupBy("key").agg(F.collect_list(F.struct("n", "part")).alias("found"))
     stack = F.transform(F.sort_array("found", asc=False), lambda x: x["part"])
     return stacks.select(
-        F.substring_index("key", ".", 1).alias("top"), "key", stack.alias("stack"), F.slice(stack, 2, 127).alias("outer")
+        F.substring_index("key", ".", 1).alias("top"), "key", stack.alias("stack"), F.slice(stack, 2, F.size(stack)).alias("outer")
     )
 
 

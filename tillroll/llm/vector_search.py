@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.staging import staged
 
-#: Vectors and queries in a block, and cells for each component.
-BLOCK, QUERY_BLOCK, CELLS = 8192, 1024, 16
+#: Bytes of a block's vectors and of a block's queries, and cells for each component.
+BLOCK_BYTES, QUERY_BYTES, CELLS = 4 << 20, 512 << 10, 16
 #: Exact vectors read at a time.
 READ = 32
 
@@ -42,11 +42,14 @@ def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, own:
     low, high = vectors.min(0), vectors.max(0)
     width = (high - low) / CELLS + 1e-9
     cells = np.minimum((vectors - low) // width, CELLS - 1).astype(np.uint8)
-    middle = low + (cells + 0.5) * width
+    middle, scaled = queries @ (low + width / 2), queries * width
     slack = np.abs(queries) @ (width / 2) + 1e-6 * (np.abs(queries) @ np.maximum(abs(low), abs(high))) + 1
     found = []
     for begin in range(0, len(queries), 128):
-        bounds = queries[begin : begin + 128] @ middle.T + slack[begin : begin + 128, None]
+        some = slice(begin, begin + 128)
+        # few cells at a time are turned into floats
+        bounds = np.hstack([scaled[some] @ cells[i : i + 1024].T.astype(float) for i in range(0, len(cells), 1024)])
+        bounds += (middle + slack)[some, None]
         for q, bound in enumerate(bounds, begin):
             best: list[tuple[int, int]] = []
             near = np.argpartition(-bound, min(8 * READ, len(bound) - 1))[: 8 * READ] if len(bound) > 8 * READ else np.arange(len(bound))
@@ -76,7 +79,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """
     rows = staged(vectors.where("vec_id is not null and vector is not null").select(F.col("vec_id").cast("long"), "vector", is_query.alias("asks")), "vectors")
     size = rows.agg(F.count(F.lit(1)), F.count_if("asks"), F.max(F.size("vector"))).first()
-    blocks, query_blocks, width = -(-size[0] // BLOCK) or 1, -(-size[1] // QUERY_BLOCK) or 1, size[2] or 0
+    width = size[2] or 0
+    blocks, query_blocks = (-(-n * 8 * width // most) or 1 for n, most in ((size[0], BLOCK_BYTES), (size[1], QUERY_BYTES)))
     at = lambda n, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n)).cast("int")
     held = lambda df, names: df.agg(F.collect_list("vec_id").alias(names[0]), F.collect_list("vector").alias(names[1]))
     dealt = held(rows.groupBy(at(blocks, 1).alias("block")), ("ids", "vectors"))
