@@ -41,9 +41,11 @@ def similar_names(named: DataFrame, percent: int = 80) -> DataFrame:
     enough = (100 + percent) * F.least("a.left", "b.left") >= percent * (F.col("a.size") + F.col("b.size"))
     met = one.join(other, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.name") < F.col("b.name")) & enough)
     pairs = met.select(F.col("a.name").alias("product_name"), F.col("b.name").alias("other_name")).distinct()
-    mine, others = letter_groups(F.col("product_name")), letter_groups(F.col("other_name"))
-    pairs = pairs.withColumn("both", F.size(F.array_intersect(mine, others))).withColumn("either", F.size(mine) + F.size(others) - F.col("both"))
-    pairs = pairs.where(100 * F.col("both") >= percent * F.col("either"))
+    groups = F.transform("grams", lambda gram: gram["gram"])
+    mine, others = (ranked.select(F.col("name").alias(name), groups.alias(held)) for name, held in (("product_name", "mine"), ("other_name", "others")))
+    pairs = pairs.join(mine, "product_name").join(others, "other_name")
+    pairs = pairs.select("product_name", "other_name", F.size(F.array_intersect("mine", "others")).alias("both"), (F.size("mine") + F.size("others")).alias("sizes"))
+    pairs = pairs.where((100 + percent) * F.col("both") >= percent * F.col("sizes")).withColumn("either", F.col("sizes") - F.col("both"))
 
     lines = named.groupBy("name").agg(F.sum("lines").alias("lines"))
     codes = named.where("code is not null")
