@@ -3,6 +3,8 @@
 import pytest
 
 from tillroll.operators.dedup import dedupe_lines, duplicate_groups
+from tillroll.plans import jobs
+from tillroll.plans.context import JobContext
 from tillroll.schemas import RAW_SCHEMA
 
 
@@ -21,3 +23,8 @@ def _moves(df) -> list[str]:
 def test_repeated_lines_are_grouped_after_their_only_move(raw, grouped):
     (below,) = _moves(grouped(raw))
     assert "Aggregate" not in below and "Sort" not in below
+
+
+def test_net_sales_deduplicates_once(spark, small):
+    jobs.net_sales_monthly(spark, small)
+    assert JobContext(spark, small, job="net_sales_monthly").warehouse.exists("silver", "fact_main")

@@ -24,24 +24,23 @@ def net_sales_monthly(main: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     sold = F.coalesce(is_merchandise(rules) & is_valid_sale(), F.lit(False))
     back = F.coalesce(is_cancellation() & (F.col("quantity") < 0), F.lit(False)) & F.coalesce(~key("stock_code").isin(*charges), F.lit(True))
     product = ["customer_id", "stock_code"]
-    moments = (
-        main.where(sold | back)
-        .select(*[key(c).alias(c) for c in product], "invoice_date", back.alias("back"), F.when(~back, F.col("unit_price")).alias("price"), "quantity")
-        .groupBy(*product, "invoice_date", "back", "price")
-        .agg(F.sum("quantity").alias("units"))
+    lines = main.where(sold | back).select(
+        *[key(c).alias(c) for c in product], "invoice_date", back.alias("back"), F.when(~back, F.col("unit_price")).alias("price"), "quantity"
     )
+    moments = lambda lines: lines.groupBy(*product, "invoice_date", "back", "price").agg(F.sum("quantity").alias("units"))
     complete = F.col("customer_id").isNotNull() & F.col("stock_code").isNotNull() & F.col("invoice_date").isNotNull()
 
     # no two rows of a product are equal in this order
     so_far = Window.partitionBy(*product).orderBy("invoice_date", "back", "price")
     onwards = Window.partitionBy(*product).orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, 0)
     running = so_far.rowsBetween(Window.unboundedPreceding, 0)
-    stack = moments.where(complete).withColumns({"sum": F.sum("units").over(running), "n": F.row_number().over(so_far)})
+    # a product's lines move once, for their moments and for the stack
+    stack = moments(lines.where(complete).repartition(*product)).withColumns({"sum": F.sum("units").over(running), "n": F.row_number().over(so_far)})
     stack = stack.withColumn("owed", -F.least(F.lit(0), F.min("sum").over(running)))
     stack = stack.withColumns({"height": F.col("sum") + F.col("owed"), "unmatched": F.col("owed") - F.lag("owed", 1, 0).over(so_far)})
     kept = F.greatest(F.lit(0), F.min("height").over(onwards) - F.col("height") + F.col("units"))
     matched = stack.withColumn("returned", F.when(~F.col("back"), F.col("units") - kept))
-    alone = moments.where(~complete).withColumns({"returned": F.lit(0), "unmatched": F.when(F.col("back"), -F.col("units")).otherwise(0)})
+    alone = moments(lines.where(~complete)).withColumns({"returned": F.lit(0), "unmatched": F.when(F.col("back"), -F.col("units")).otherwise(0)})
 
     columns = "invoice_date", "back", "price", "units", "returned", "unmatched"
     total = lambda c: F.coalesce(F.sum(c), F.lit(0))
