@@ -2,6 +2,7 @@
 
 import pytest
 
+from tillroll.operators import reports
 from tillroll.operators.dedup import dedupe_lines, duplicate_groups
 from tillroll.plans import jobs
 from tillroll.plans.context import JobContext
@@ -25,6 +26,12 @@ def test_repeated_lines_are_grouped_after_their_only_move(raw, grouped):
     assert "Aggregate" not in below and "Sort" not in below
 
 
+@pytest.mark.parametrize("report", [reports.country_month_growth])
+def test_reports_read_lines_once(raw, report):
+    plan = report(dedupe_lines(raw))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+
+
 def test_net_sales_deduplicates_once(spark, small):
     jobs.net_sales_monthly(spark, small)
     assert JobContext(spark, small, job="net_sales_monthly").warehouse.exists("silver", "fact_main")

@@ -161,16 +161,16 @@ def country_month_growth(merch: DataFrame) -> DataFrame:
     growth_pct = 100 * (revenue - previous) / previous, rounded half away from zero to
     cents; null when the previous month had no lines or no revenue.
     """
-    keyed = merch.where(F.col("invoice_date").isNotNull()).withColumn("_kn", key("country"))
-    monthly = keyed.groupBy("_kn", F.trunc(F.to_date("invoice_date"), "month").alias("_m")).agg(
+    month = F.trunc(F.to_date("invoice_date"), "month")
+    spelled = merch.where(F.col("invoice_date").isNotNull()).groupBy(key("country").alias("_kn"), "country", month.alias("_m")).agg(
         F.sum(line_revenue()).alias("_rev")
     )
-    prev = monthly.select(
-        F.col("_kn").alias("_pk"), F.add_months("_m", 1).alias("_pm"), F.col("_rev").alias("_prev")
-    )
-    names = smallest_spelling(keyed, "_kn", "country")
-    j = monthly.join(prev, monthly["_kn"].eqNullSafe(prev["_pk"]) & (monthly["_m"] == prev["_pm"]), "left")
-    j = j.join(names, j["_kn"].eqNullSafe(names["_kn"]), "left")
+    monthly = spelled.groupBy("_kn", "_m").agg(F.sum("_rev").alias("_rev"), F.min("country").alias("country"))
+    # a country has one row for each month
+    country = Window.partitionBy("_kn")
+    before = country.orderBy("_m")
+    prev = F.when(F.lag("_m").over(before) == F.add_months("_m", -1), F.lag("_rev").over(before))
+    j = monthly.select("_m", "_rev", prev.alias("_prev"), F.min("country").over(country).alias("country"))
     from tillroll.functions.money import percent_of
 
     change = F.col("_rev") - F.col("_prev")
