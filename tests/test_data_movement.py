@@ -26,7 +26,7 @@ def test_repeated_lines_are_grouped_after_their_only_move(raw, grouped):
     assert "Aggregate" not in below and "Sort" not in below
 
 
-@pytest.mark.parametrize("report", [reports.country_month_growth])
+@pytest.mark.parametrize("report", [reports.cancellations_by_product, reports.country_month_growth])
 def test_reports_read_lines_once(raw, report):
     plan = report(dedupe_lines(raw))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1

@@ -32,26 +32,24 @@ def operational_charges(main: DataFrame, charge_codes: DataFrame) -> DataFrame:
 
 def cancellations_by_product(main: DataFrame) -> DataFrame:
     """Cancelled lines, units and value per code key, against units sold on valid sales."""
-    keyed = main.withColumn("_kc", key("stock_code"))
-    cancels = keyed.where(is_cancellation()).groupBy("_kc").agg(
-        F.count(F.lit(1)).alias("cancel_lines"),
-        (-F.sum("quantity")).cast("bigint").alias("cancelled_quantity"),
-        (-F.sum(line_revenue())).cast(MONEY).alias("cancelled_value"),
+    back, sold = F.coalesce(is_cancellation(), F.lit(False)), F.coalesce(is_valid_sale(), F.lit(False))
+    # both kinds of lines in one pass, first by spelling, of which a code has few
+    spelled = main.where(back | sold).groupBy(key("stock_code").alias("_kc"), "stock_code").agg(
+        F.count_if(back).alias("_n"),
+        F.sum(F.when(back, F.col("quantity"))).alias("_back"),
+        F.sum(F.when(back, line_revenue())).alias("_value"),
+        F.sum(F.when(sold, F.col("quantity"))).alias("_sold"),
     )
-    sold = keyed.where(is_valid_sale()).groupBy("_kc").agg(F.sum("quantity").cast("bigint").alias("_sold"))
-    names = keyed.where(is_cancellation()).select("_kc", "stock_code").distinct().groupBy("_kc").agg(
-        F.min("stock_code").alias("stock_code")
+    codes = spelled.groupBy("_kc").agg(
+        F.min(F.when(F.col("_n") > 0, F.col("stock_code"))).alias("stock_code"),
+        F.sum("_n").alias("cancel_lines"),
+        (-F.sum("_back")).cast("bigint").alias("cancelled_quantity"),
+        (-F.sum("_value")).cast(MONEY).alias("cancelled_value"),
+        F.coalesce(F.sum("_sold"), F.lit(0)).cast("bigint").alias("sold_quantity"),
     )
-    j = cancels.join(sold, cancels["_kc"].eqNullSafe(sold["_kc"]), "left").drop(sold["_kc"])
-    j = j.join(names, j["_kc"].eqNullSafe(names["_kc"]), "left")
-    sold_q = F.coalesce(F.col("_sold"), F.lit(0)).cast("bigint")
-    return j.select(
-        "stock_code",
-        "cancel_lines",
-        "cancelled_quantity",
-        "cancelled_value",
-        sold_q.alias("sold_quantity"),
-        F.when(sold_q != 0, F.col("cancelled_quantity").cast("double") / sold_q).alias("cancel_rate"),
+    rate = F.when(F.col("sold_quantity") != 0, F.col("cancelled_quantity").cast("double") / F.col("sold_quantity"))
+    return codes.where("cancel_lines > 0").select(
+        "stock_code", "cancel_lines", "cancelled_quantity", "cancelled_value", "sold_quantity", rate.alias("cancel_rate")
     )
 
 
