@@ -27,6 +27,13 @@ def test_top_k_with_odd_vectors(spark):
     assert top_k(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_queries_stay_off_the_driver(spark):
+    rows = spark.range(600).select(F.col("id").alias("vec_id"), F.array(F.col("id"), F.lit(1).cast("long")).alias("vector"))
+    found = top_k(rows, F.col("vec_id") % 50 == 0)
+    assert len(found.collect()) == 60
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_many_ties_in_a_block():
     vectors, ids = np.ones((3000, 4), np.int64), np.arange(3000)[::-1].copy()
     found = search_block(vectors, ids, vectors[:1], np.array([0]), 5)

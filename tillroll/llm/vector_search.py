@@ -18,6 +18,8 @@ from tillroll.llm.staging import staged
 
 #: Bytes of a block's vectors and of a block's queries, and cells for each component.
 BLOCK_BYTES, QUERY_BYTES, CELLS = 4 << 20, 512 << 10, 16
+#: Beyond so many blocks they grow, up to LARGE_BLOCK_BYTES, since every block gets all queries.
+BLOCKS, LARGE_BLOCK_BYTES = 64, 16 << 20
 #: Exact vectors read at a time.
 READ = 32
 
@@ -80,7 +82,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     rows = staged(vectors.where("vec_id is not null and vector is not null").select(F.col("vec_id").cast("long"), "vector", is_query.alias("asks")), "vectors")
     size = rows.agg(F.count(F.lit(1)), F.count_if("asks"), F.max(F.size("vector"))).first()
     width = size[2] or 0
-    blocks, query_blocks = (-(-n * 8 * width // most) or 1 for n, most in ((size[0], BLOCK_BYTES), (size[1], QUERY_BYTES)))
+    block_bytes = min(max(BLOCK_BYTES, size[0] * 8 * width // BLOCKS), LARGE_BLOCK_BYTES)
+    blocks, query_blocks = (-(-n * 8 * width // most) or 1 for n, most in ((size[0], block_bytes), (size[1], QUERY_BYTES)))
     at = lambda n, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n)).cast("int")
     held = lambda df, names: df.agg(F.collect_list("vec_id").alias(names[0]), F.collect_list("vector").alias(names[1]))
     dealt = held(rows.groupBy(at(blocks, 1).alias("block")), ("ids", "vectors"))
@@ -96,7 +99,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
                 place, near, score = np.array(found, np.int64).reshape(-1, 3).T
                 yield pa.RecordBatch.from_arrays([pa.array(own[place]), pa.array(near), pa.array(score)], ["query_id", "vec_id", "score"])
 
-    near = asked.join(dealt, "block").select("ids", "vectors", "query_ids", "queries")
+    # the queries are small until each block has a copy, so Spark would send all copies through the driver
+    near = asked.hint("merge").join(dealt, "block").select("ids", "vectors", "query_ids", "queries")
     near = near.mapInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
