@@ -31,3 +31,12 @@ def test_new_lines_move_only_stored_lines_that_may_be_repeated(spark, tmp_path):
     new = dedup.new_lines(spark.read.parquet(str(tmp_path / "stored")), _lines(spark, [{"invoice_no": "3"}, {"invoice_no": "x"}]))
     assert "BroadcastHashJoin" in new._jdf.queryExecution().executedPlan().toString()
     assert [r["invoice_no"] for r in new.collect()] == ["x"]
+
+
+def test_marts_count_the_same_keys_from_distinct_values(spark):
+    lines = _lines(spark, [{"invoice_no": str(i // 20), "description": f"Cup {i % 3} ", "country": ("Malta", "MALTA ", None)[i // 20 % 3]} for i in range(200)])
+    lines = lines.unionByName(_lines(spark, [{"invoice_date": None, "customer_id": None}, {"description": None}]))
+    few = layer_update.distinct_values(lines)
+    assert few.count() < lines.count() / 3
+    for mart in layer_update.sales_marts():
+        assert set(layer_update.counted_keys(mart, few).collect()) == set(layer_update.counted_keys(mart, lines).collect())
