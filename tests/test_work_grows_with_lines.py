@@ -40,3 +40,13 @@ def test_marts_count_the_same_keys_from_distinct_values(spark):
     assert few.count() < lines.count() / 3
     for mart in layer_update.sales_marts():
         assert set(layer_update.counted_keys(mart, few).collect()) == set(layer_update.counted_keys(mart, lines).collect())
+
+
+def test_many_small_exports_are_loaded_together(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for i in range(25):
+        (tmp_path / "in" / f"{i}.csv").write_text(f"header\n{i},A,cup,1,2011-01-01 00:00:00,1.5,7,Malta\n")
+    folder = lambda name: str(tmp_path / name)
+    pipelines.ingest_export_files(spark, folder("in"), folder("raw"), folder("bad"), folder("state")).awaitTermination()
+    assert len(list((tmp_path / "raw").glob("batch=*"))) == 1
+    assert pipelines.read_batched_table(spark, folder("raw"), RAW_COLUMNS).count() == 25
