@@ -19,6 +19,15 @@ def test_a_task_gets_a_bounded_number_of_lines(spark, monkeypatch):
     assert dedup.equal_lines_together(lines).rdd.getNumPartitions() == 10
 
 
+def test_large_tables_keep_to_partitions_that_are_written_directly(spark, monkeypatch):
+    lines = _lines(spark, [{"invoice_no": str(i)} for i in range(95)])
+    monkeypatch.setattr(dedup, "TASK_LINES", 5)
+    monkeypatch.setattr(dedup, "DIRECT_PARTITIONS", 8)
+    assert dedup.equal_lines_together(lines).rdd.getNumPartitions() == 8
+    monkeypatch.setattr(dedup, "MOST_LINES", 10)
+    assert dedup.equal_lines_together(lines).rdd.getNumPartitions() == 10
+
+
 def test_new_lines_are_those_that_no_stored_line_equals(spark):
     stored = _lines(spark, [{"description": "Cup "}, {"country": None}, {"quantity": 5}])
     batch = _lines(spark, [{"description": "CUP"}, {"country": None}, {"customer_id": None}, {"customer_id": None}, {"quantity": 6}])
