@@ -59,3 +59,12 @@ def test_many_small_exports_are_loaded_together(spark, tmp_path):
     pipelines.ingest_export_files(spark, folder("in"), folder("raw"), folder("bad"), folder("state")).awaitTermination()
     assert len(list((tmp_path / "raw").glob("batch=*"))) == 1
     assert pipelines.read_batched_table(spark, folder("raw"), RAW_COLUMNS).count() == 25
+
+
+def test_micro_batches_save_only_their_new_keys(spark, tmp_path):
+    folder = lambda name: str(tmp_path / name)
+    for batch in (["1", "2"], ["2", "3"]):
+        _lines(spark, [{"invoice_no": n} for n in batch]).coalesce(1).write.mode("append").parquet(folder("in"))
+        pipelines.start_dedup(spark, folder("in"), folder("out"), folder("state")).awaitTermination()
+    assert sorted(r["invoice_no"] for r in spark.read.parquet(folder("out")).collect()) == ["1", "2", "3"]
+    assert list((tmp_path / "state").glob("state/**/*.changelog"))
