@@ -2,11 +2,12 @@
 
 import pytest
 
-from tillroll.operators import reports
+from tillroll.operators import facts, reports
 from tillroll.operators.dedup import dedupe_lines, duplicate_groups
 from tillroll.plans import jobs
 from tillroll.plans.context import JobContext
 from tillroll.schemas import RAW_SCHEMA
+from tillroll.session import run_timestamp
 
 
 @pytest.fixture
@@ -35,3 +36,16 @@ def test_reports_read_lines_once(raw, report):
 def test_net_sales_deduplicates_once(spark, small):
     jobs.net_sales_monthly(spark, small)
     assert JobContext(spark, small, job="net_sales_monthly").warehouse.exists("silver", "fact_main")
+
+
+def test_lines_stay_where_they_are_to_find_their_keys(spark, raw):
+    dims = {
+        "product_sk long, stock_code string, product_name string": (1, "a", "cup"), "customer_sk long, customer_id string": (1, "7"),
+        "country_sk long, country_name string": (1, "Malta"), "date_sk int, full_date date": (20110101, None),
+    }
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the dimensions took many bytes
+    try:
+        rows = facts.sales_fact_rows(raw, *[spark.createDataFrame([row], schema) for schema, row in dims.items()], run_timestamp())
+        assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

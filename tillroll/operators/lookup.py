@@ -35,13 +35,13 @@ def _scaled(sk: str, dimension: DataFrame) -> Column:
 def sales_lookup(fact: DataFrame, dim_product: DataFrame, dim_customer: DataFrame, dim_country: DataFrame, dim_date: DataFrame) -> DataFrame:
     """The sales fact with names in place of its keys, and ``place``, its position in the layout."""
     place = _crossed(_scaled("customer_sk", dim_customer), _scaled("country_sk", dim_country))
-    customers = dim_customer.select("customer_sk", "customer_id")
+    customers = broadcast_if_small(dim_customer.select("customer_sk", "customer_id"))
     # guests have no customer to look up, and would all meet in one task
     known = fact.where("customer_sk is not null").join(customers, "customer_sk", "left")
     guests = fact.where("customer_sk is null").withColumn("customer_id", F.lit(None).cast("string"))
     return (
         known.unionByName(guests)
-        .join(dim_product.select("product_sk", "stock_code", "product_name"), "product_sk")
+        .join(broadcast_if_small(dim_product.select("product_sk", "stock_code", "product_name")), "product_sk")
         .join(broadcast_if_small(dim_country.select("country_sk", "country_name")), "country_sk")
         .join(broadcast_if_small(dim_date.select("date_sk", "full_date")), "date_sk")
         .withColumns({"invoice_no": key("invoice_no"), "place": place})
