@@ -1,7 +1,10 @@
 """Returns, sequences, names and rolling figures on made-up lines, and rolling figures against exact counts."""
 
 import datetime as dt
+import random
+from collections import Counter
 from decimal import Decimal
+from itertools import combinations
 
 import pytest
 
@@ -30,6 +33,20 @@ def test_planted_sequences(spark):
     assert habits.purchase_sequences(spark.createDataFrame([], RAW)).count() == 0
 
 
+def test_sequences_are_counted_for_a_few_customers_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(habits, "CUSTOMERS", 3)
+    draw = random.Random(5)
+    bought = {f"c{c}": {(draw.randrange(6), draw.choice("uvwxyz")) for _ in range(draw.randrange(1, 9))} for c in range(40)}
+    lines = [line(str(d), code, 1, day(d), c) for c, purchases in bought.items() for d, code in purchases]
+    followed = Counter()
+    for purchases in bought.values():
+        chosen = [sorted(some) for n in (2, 3) for some in combinations(purchases, n) if len({d for d, _ in some}) == n]
+        followed.update({tuple(code for _, code in some) for some in chosen})
+    found = habits.purchase_sequences(spark.createDataFrame(lines, RAW).repartition(2)).collect()
+    assert {tuple(c for c in r[:3] if c): r.customer_count for r in found} == {s: n for s, n in followed.items() if n >= 4}
+    assert any(r.third_code for r in found)
+
+
 def test_renamed_product_has_adjoining_periods(spark):
     named = [(0, "old"), (31, None), (62, "OLD "), (92, "new"), (93, "new"), (94, "old"), (125, "old")]
     rows = [("1", "a", name, 2, day(d), Decimal("1.50"), "7", "France") for d, name in named] + [("1", "b", None, None, day(0), None, None, None)]
